@@ -11,44 +11,47 @@ exponents below 1e-3 and from 1e7), so the cast is re-laid out here.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?E(-?[0-9]+)$"
-
-
 def float_text(x: Column, nan: str = "nan", inf: str = "inf") -> Column:
     """Python ``repr`` of a double; ``nan``/``inf`` name the special values."""
     x = x.cast("double")
     s = x.cast("string")
-    sign = F.regexp_extract(s, _SCI, 1)
-    lead = F.regexp_extract(s, _SCI, 2)
-    frac = F.regexp_extract(s, _SCI, 3)
-    exp = F.regexp_extract(s, _SCI, 4).try_cast("int")
-    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
+    mant = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.translate(mant, "-.", ""), "0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     ndig = F.length(digits)
-    # plain layout for an exponent e >= 0: digits[0:e+1] . digits[e+1:]
     int_part = F.rpad(F.substring(digits, 1, exp + 1), exp + 1, "0")
     frac_part = F.when(ndig > exp + 1, F.substring(digits, exp + 2, 1 << 20)).otherwise(F.lit("0"))
     plain_pos = F.concat(sign, int_part, F.lit("."), frac_part)
     plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mant = F.when(ndig > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 1 << 20))) \
-            .otherwise(digits)
+    mant_txt = F.when(ndig > 1, F.concat(F.substring(digits, 1, 1), F.lit("."),
+                                         F.substring(digits, 2, 1 << 20))).otherwise(digits)
     exp_txt = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
                        F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    sci = F.concat(sign, mant, F.lit("e"), exp_txt)
     laid_out = (F.when((exp >= 0) & (exp < 16), plain_pos)
                  .when((exp < 0) & (exp >= -4), plain_neg)
-                 .otherwise(sci))
+                 .otherwise(F.concat(sign, mant_txt, F.lit("e"), exp_txt)))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
              .when(F.isnan(x), F.lit(nan))
              .when(x == float("inf"), F.lit(inf))
-             .when(x == float("-inf"), F.concat(F.lit("-"), F.lit(inf)))
-             .when(exp.isNull(), s)
+             .when(x == float("-inf"), F.lit("-" + inf))
+             .when(~s.contains("E"), s)
              .otherwise(laid_out))
 
 
 def json_number_text(x: Column) -> Column:
-    """A double as a JSON number token the way Python's ``json.dumps`` writes it."""
-    return float_text(x, nan="NaN", inf="Infinity")
+    """A double as a JSON number token (bare ``NaN``/``Infinity`` for the special values).
+
+    Spark's shortest round-trip text (``155.0``, ``1.788222859415168E9``) is
+    already a valid JSON number that decodes to the same double.
+    """
+    x = x.cast("double")
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+             .when(F.isnan(x), F.lit("NaN"))
+             .when(x == float("inf"), F.lit("Infinity"))
+             .when(x == float("-inf"), F.lit("-Infinity"))
+             .otherwise(x.cast("string")))
 
 
 def json_string(s: Column) -> Column:

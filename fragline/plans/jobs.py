@@ -92,29 +92,25 @@ def csv_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def advertised_flow_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """CSV exports published as JSON messages, consumed in send order onto the stored profiles.
 
-    The published values are decoded by the consumer's own decode, so the
-    round trip through the message format is part of the plan.
+    The rows are published to a topic (here a file topic in the job's work
+    folder) with their send order beside them, then consumed from the start
+    of the topic by the consumer's own decode, cleaning and merge.
     """
     rows = CSV.validated_rows(stat_lines(spark, folder))
     stamp = F.unix_micros(F.current_timestamp()) / F.lit(1e6)
     values = E.csv_message_values(rows, stamp)
     export_date = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    sent = values.select(F.struct(export_date.alias("export_date"), F.col("file_name"),
-                                  F.col("line_no")).alias("_send_order"),
-                         F.col("value"))
-    records = _records_in_order(sent)
+    topic_dir = new_work_dir(spark, "advertised_flow") + "/topic"
+    (values.select(F.lit(None).cast("binary").alias("key"), "value",
+                   F.lit("match-stats").alias("topic"),
+                   F.struct(export_date.alias("export_date"), F.col("file_name"),
+                            F.col("line_no")).alias("send_order"))
+     .write.parquet(topic_dir))
+    sent = spark.read.parquet(topic_dir)
+    records = R.message_records(sent, order="send_order")
     return P.apply_updates(store(spark, folder), P.merge_updates(records))
 
 
-def _records_in_order(sent: DataFrame) -> DataFrame:
-    """Consumer records of (order, value) rows, ordered by the given send order."""
-    shaped = sent.select(F.lit(None).cast("binary").alias("key"), "value",
-                         F.lit("match-stats").alias("topic"), F.lit(0).alias("partition"),
-                         F.lit(0).cast("bigint").alias("offset"),
-                         F.lit(None).cast("timestamp").alias("timestamp"), "_send_order")
-    return R.message_records(shaped, order="_send_order")
-
-
 # ---- stored-table reports -----------------------------------------------------------
 
 def total_players(spark, folder):
