@@ -27,8 +27,12 @@ _SPLITTER = 134217729.0          # 2**27 + 1, splits a double into two 26-bit ha
 _NO_FRACTION = 4503599627370496.0  # 2**52: from here on every double is an integer
 
 
-def round_exact(x: Column, ndigits: int = 2) -> Column:
-    """Python's ``round(x, ndigits)`` for doubles: half-even on the exact binary value."""
+def scaled_round_exact(x: Column, ndigits: int = 2) -> Column:
+    """The integer ``k`` nearest to the exact value of ``x * 10**ndigits``, ties to even.
+
+    Valid for finite ``|x| < 2**52``; ``round_exact`` and ``fixed_decimals``
+    build on it.
+    """
     if not 0 <= ndigits <= 7:
         raise ValueError("ndigits must be between 0 and 7")
     scale = float(10 ** ndigits)   # exact, and at most 24 bits wide, so its split is exact
@@ -40,11 +44,33 @@ def round_exact(x: Column, ndigits: int = 2) -> Column:
     err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
     r = F.rint(p)
     tie = F.abs(p - r) == F.lit(0.5)
-    rounded = (F.when(tie & (err > 0), p + F.lit(0.5))
-                .when(tie & (err < 0), p - F.lit(0.5))
-                .otherwise(r))
+    small = (F.when(tie & (err > 0), p + F.lit(0.5))
+              .when(tie & (err < 0), p - F.lit(0.5))
+              .otherwise(r)).cast("bigint")
+    # From 2**52 on, p is an integer and x * scale = p + err exactly: round the
+    # sum half to even in 64-bit integers.
+    p_long = p.cast("bigint")
+    odd = F.pmod(p_long, F.lit(2)) != 0
+    step = F.when((F.abs(err) == F.lit(0.5)) & odd, F.signum(err)).otherwise(F.rint(err))
+    large = p_long + step.cast("bigint")
+    return F.when(F.abs(p) >= F.lit(_NO_FRACTION), large).otherwise(small)
+
+
+def round_exact(x: Column, ndigits: int = 2) -> Column:
+    """Python's ``round(x, ndigits)`` for doubles: half-even on the exact binary value."""
+    x = x.cast("double")
+    k = scaled_round_exact(x, ndigits)
+    scale = 10 ** ndigits
+    # DECIMAL division gives the double nearest to k / 10**ndigits
+    value = (k.cast("decimal(20,0)") / F.lit(scale).cast("decimal(8,0)")).cast("double")
+    small_value = k.cast("double") / F.lit(float(scale))
     passthrough = F.isnan(x) | (F.abs(x) >= F.lit(_NO_FRACTION))
-    return F.when(passthrough, x).otherwise(rounded / F.lit(scale))
+    exact_int = F.abs(k) < F.lit(_NO_FRACTION)
+    value = F.when(exact_int, small_value).otherwise(value)
+    # keep the sign of a result that rounds to zero, as Python does
+    negative = x.cast("string").startswith("-")
+    value = F.when((value == 0) & negative, F.lit(-0.0)).otherwise(value)
+    return F.when(passthrough, x).otherwise(value)
 
 
 def round_text_half_up(x: Column, ndigits: int = 2) -> Column:

@@ -67,11 +67,19 @@ def json_double(x: Column) -> Column:
 
 def fixed_decimals(x: Column, ndigits: int) -> Column:
     """``'{:.nf}'.format(x)``: the exact binary value rounded half-even, no grouping."""
-    from fragline.functions.rounding import round_exact
+    from fragline.functions.rounding import scaled_round_exact
     x = x.cast("double")
-    body = F.format_string(f"%.{ndigits}f", round_exact(x, ndigits))
+    k = scaled_round_exact(x, ndigits)
+    raw = F.abs(k).cast("string")
+    digits = F.when(F.length(raw) < ndigits + 1, F.lpad(raw, ndigits + 1, "0")).otherwise(raw)
+    n = F.length(digits)
+    int_part = F.substring(digits, 1, n - ndigits)
+    body = int_part if ndigits == 0 else F.concat(int_part, F.lit("."),
+                                                  F.substring(digits, n - ndigits + 1, ndigits))
+    sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
              .when(F.isnan(x), F.lit("nan"))
              .when(x == float("inf"), F.lit("inf"))
              .when(x == float("-inf"), F.lit("-inf"))
-             .otherwise(body))
+             .when(F.abs(x) >= F.lit(2.0 ** 52), F.format_string(f"%.{ndigits}f", x))
+             .otherwise(F.concat(sign, body)))
