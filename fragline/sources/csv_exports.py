@@ -41,8 +41,8 @@ def _require_folder(spark: SparkSession, path: str) -> None:
 def read_export_lines(spark: SparkSession, folder: str, glob: str = "**/*.csv") -> DataFrame:
     """Lines of every CSV file under ``folder``: file_name (relative path), line_no, line."""
     _require_folder(spark, folder)
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob.rsplit("/", 1)[-1]).text(folder)
+    files = (spark.read.option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob.rsplit("/", 1)[-1]).text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     return file_lines(files, folder)
 
