@@ -50,16 +50,16 @@ def member(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, "$['" + name.replace("'", "\\'") + "']", "variant")
 
 
+_KIND_OF_TYPE = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
+                 "ARRAY": "array", "OBJECT": "object"}
+
+
 def variant_kind(x: Column) -> Column:
     """JSON kind of a VARIANT value: absent, null, string, boolean, array, object or number."""
-    schema = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit("absent"))
-             .when(schema == "VOID", F.lit("null"))
-             .when(schema == "STRING", F.lit("string"))
-             .when(schema == "BOOLEAN", F.lit("boolean"))
-             .when(schema.startswith("ARRAY"), F.lit("array"))
-             .when(schema.startswith("OBJECT"), F.lit("object"))
-             .otherwise(F.lit("number")))
+    head = F.substring_index(F.schema_of_variant(x), "<", 1)
+    kinds = F.create_map(*[F.lit(v) for kv in _KIND_OF_TYPE.items() for v in kv])
+    return F.when(x.isNull(), F.lit("absent")).otherwise(
+        F.coalesce(F.try_element_at(kinds, head), F.lit("number")))
 
 
 def as_double(x: Column) -> Column:

@@ -139,17 +139,20 @@ def most_recent(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def leaderboards(df: DataFrame, n: int = 5) -> DataFrame:
-    """The three leaderboards as rows: board, rank, player, value (ties by player)."""
-    boards = []
-    for board, metric in (("kd", "kd_ratio"), ("headshot", "headshot_percentage"),
-                          ("impact", "impact_score")):
-        top = top_by(df, metric, ("player", metric), n, tie_columns=("player",))
-        boards.append(top.select(F.lit(board).alias("board"), "rank", "player",
-                                 F.col(metric).alias("value")))
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return out
+    """The three leaderboards as rows: board, rank, player, value (ties by player).
+
+    One pass over the profile table: each row becomes one (board, value) row per
+    board, ranked within its board.  ``row_number() <= n`` per board plans as a
+    group limit applied in every map task before the shuffle, so only n rows
+    per board and task move, however large the table.
+    """
+    boards = F.array(*[F.struct(F.lit(b).alias("board"), nan_to_null(F.col(m)).alias("value"))
+                       for b, m in (("kd", "kd_ratio"), ("headshot", "headshot_percentage"),
+                                    ("impact", "impact_score"))])
+    values = df.select("player", F.inline(boards))
+    order = Window.partitionBy("board").orderBy(F.desc_nulls_last("value"), F.asc_nulls_last("player"))
+    ranked = values.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("board", F.col("rank").cast("int"), "player", "value")
 
 
 def player_table(df: DataFrame, n: int = 20, order_columns=("created_at", "player")) -> DataFrame:

@@ -28,10 +28,18 @@ TEXT = "_text"
 REASONS = ("null_value", "bad_json", "missing_player")
 
 
+def sortable_long(c: Column) -> Column:
+    """A BIGINT as 8 bytes whose unsigned byte order is the number order."""
+    flipped = c.cast("bigint").bitwiseXOR(F.lit(-(2 ** 63)))
+    return F.lpad(F.hex(flipped), 16, "0")
+
+
 def message_order(df: DataFrame) -> Column:
-    """The order of messages: broker timestamp, then partition, then offset."""
-    return F.struct(df["timestamp"].alias("ts"), df["partition"].alias("partition"),
-                    df["offset"].alias("offset"))
+    """The order of messages (broker timestamp, then partition, then offset) as one
+    BINARY key: comparing it is a single byte comparison, which keeps the many
+    ``max_by`` aggregates of a merge small and fast."""
+    return F.unhex(F.concat(sortable_long(F.unix_micros(df["timestamp"])),
+                            sortable_long(df["partition"]), sortable_long(df["offset"])))
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
@@ -51,7 +59,13 @@ def with_document(messages: DataFrame, fields=KNOWN_MEMBERS) -> DataFrame:
                   .withColumn(DOC, J.parse_document(F.col(TEXT))))
     df = df.select("*", J.is_json_object(F.col(TEXT), F.col(DOC)).alias(IS_OBJECT),
                    *[J.member(F.col(DOC), f).alias(_x(f)) for f in fields])
-    return df.select("*", *[J.variant_kind(F.col(_x(f))).alias(_k(f)) for f in fields])
+    # ``spark_partition_id() >= 0`` always holds.  It makes the last stage
+    # non-deterministic, so a filter on these columns (the validity filter)
+    # stays above the decode instead of being pushed below it, which would
+    # parse every message a second time inside the filter.
+    barrier = F.spark_partition_id() >= 0
+    return df.select("*", *[F.when(barrier, J.variant_kind(F.col(_x(f)))).alias(_k(f))
+                            for f in fields])
 
 
 IS_OBJECT = "_is_object"
@@ -139,11 +153,11 @@ def audit_kind(name: str) -> Column:
 
 
 def tier_member() -> tuple:
-    """(set, value) of the ``tier`` member: set when present, value its string (or text)."""
+    """(set, value) of the ``tier`` member: set when present; the string as sent, and
+    NULL for a JSON null or any non-string value (such as a bare NaN)."""
     x = doc_member("tier")
     kind = member_kind("tier")
-    value = F.when(kind == "string", J.as_string(x)).when(kind != "null", F.to_json(x))
-    return kind != "absent", value
+    return kind != "absent", F.when(kind == "string", J.as_string(x))
 
 
 def timestamp_member() -> tuple:

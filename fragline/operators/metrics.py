@@ -17,7 +17,7 @@ floating-point result depends on it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragline.functions.rounding import round_exact, round_text_half_up
+from fragline.functions.rounding import round_exact, round_exact_columns, round_text_half_up
 
 ROUNDS_PER_MATCH = 10
 IMPACT_WEIGHTS = (0.4, 0.3, 0.3)   # kills, assists, damage per thousand
@@ -58,13 +58,24 @@ def impact_score_guarded(kills: Column, assists: Column, damage: Column,
     return F.when(_passes(kills) & _passes(assists) & _passes(damage), round_exact(score))
 
 
+GUARDED = ("kd_ratio", "headshot_percentage", "damage_per_kill", "survival_rate", "impact_score")
+
+
+def round_metrics(df: DataFrame, columns=GUARDED) -> DataFrame:
+    """Round unrounded guarded metrics to two decimals (exact binary value, ties to even)."""
+    return round_exact_columns(df, columns)
+
+
 def with_guarded_metrics(df: DataFrame, rounds_per_match: int = ROUNDS_PER_MATCH,
-                         weights=IMPACT_WEIGHTS) -> DataFrame:
+                         weights=IMPACT_WEIGHTS, rounded: bool = True) -> DataFrame:
     """Add kd_ratio, headshot_percentage, damage_per_kill, survival_rate, impact_score.
 
     The unrounded values are projected first and rounded in a second
     projection, so each rounding refers to a column rather than repeating
-    the arithmetic it rounds.
+    the arithmetic it rounds.  With ``rounded=False`` the metrics stay
+    unrounded (NULL exactly when the guard fails): a merge can then carry
+    them and round once per player with ``round_metrics``, since rounding is
+    a function of the value alone.
     """
     c = F.col
     wk, wa, wd = (F.lit(float(w)) for w in weights)
@@ -81,9 +92,9 @@ def with_guarded_metrics(df: DataFrame, rounds_per_match: int = ROUNDS_PER_MATCH
         "impact_score": F.when(_passes(c("kills")) & _passes(c("assists")) & _passes(c("damage")),
                                c("kills") * wk + c("assists") * wa + c("damage") / F.lit(1000.0) * wd),
     }
-    staged = df.withColumns({f"_raw_{k}": v for k, v in raw.items()})
-    rounded = staged.withColumns({k: round_exact(c(f"_raw_{k}")) for k in raw})
-    return rounded.drop(*[f"_raw_{k}" for k in raw])
+    if not rounded:
+        return df.withColumns(raw)
+    return round_exact_columns(df.withColumns(raw), list(raw))
 
 
 def _nz(c: Column) -> Column:

@@ -23,6 +23,7 @@ join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragline.operators.metrics import round_metrics
 from fragline.schemas import COUNTERS, GUARDED_METRICS
 
 KEY = "_member"
@@ -86,10 +87,15 @@ def fold_members(rows: DataFrame) -> DataFrame:
     return folded.select("player", "_p.*", "extra")
 
 
-def merge_updates(records: DataFrame, order: str = "seq") -> DataFrame:
+def merge_updates(records: DataFrame, order: str = "seq", round_after: bool = False) -> DataFrame:
     """Per-player field updates: counters/metrics NULL and ``tier_u``/``timestamp_u`` NULL
-    when no record set them; ``extra`` holds the members the records set."""
-    return fold_members(merge_rows(records, order))
+    when no record set them; ``extra`` holds the members the records set.
+
+    ``round_after`` rounds the merged metrics, for records built with
+    unrounded metrics (the cheaper form: one rounding per player, not per record).
+    """
+    updates = fold_members(merge_rows(records, order))
+    return round_metrics(updates) if round_after else updates
 
 
 def finish(updates: DataFrame) -> DataFrame:
@@ -101,9 +107,9 @@ def finish(updates: DataFrame) -> DataFrame:
         .alias("extra"))
 
 
-def merge_profiles(records: DataFrame, order: str = "seq") -> DataFrame:
+def merge_profiles(records: DataFrame, order: str = "seq", round_after: bool = False) -> DataFrame:
     """One current profile per player, merged field by field."""
-    return finish(merge_updates(records, order))
+    return finish(merge_updates(records, order, round_after))
 
 
 def latest_stored(store: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ RECORD_COLUMNS = (("player", "seq") + COUNTERS +
 
 
 def message_records(messages: DataFrame, keep_identity: bool = False,
-                    order: str = None) -> DataFrame:
+                    order: str = None, rounded: bool = True) -> DataFrame:
     """Records of the valid messages: cleaned counters, guarded metrics, unknown members.
 
     ``seq`` is the message order (broker time, partition, offset), or the
     column ``order`` when given (for messages whose send order is known).
+    ``rounded=False`` leaves the metrics unrounded for a merge that rounds
+    per player afterwards.
     """
     df = M.valid_messages(messages)
     tier_set, tier = M.tier_member()
@@ -37,24 +39,35 @@ def message_records(messages: DataFrame, keep_identity: bool = False,
         tier_set.alias("tier_set"), tier.alias("tier"),
         ts_set.alias("timestamp_set"), ts.alias("timestamp"),
         M.extra_texts().alias("extra"))
-    return with_guarded_metrics(df)
+    return with_guarded_metrics(df, rounded=rounded)
 
 
-def csv_records(rows: DataFrame) -> DataFrame:
+def csv_records(rows: DataFrame, rounded: bool = True) -> DataFrame:
     """Records of validated CSV data rows, ordered by export date, file name, line number.
 
     Every row sets every field: numeric cells become numbers (missing markers NaN),
     tier is kept as written (NULL when empty).
     """
-    export_date = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     df = rows.select(
-        F.col("player"),
-        F.struct(export_date.alias("export_date"), F.col("file_name"), F.col("line_no")).alias("seq"),
+        F.col("player"), export_order(F.col("file_name"), F.col("line_no")).alias("seq"),
         *[csv_cell_number(F.col(c)).alias(c) for c in COUNTERS],
         F.lit(True).alias("tier_set"), F.col("tier"),
         F.lit(False).alias("timestamp_set"), F.lit(None).cast("double").alias("timestamp"),
         F.create_map().cast("map<string,string>").alias("extra"))
-    return with_guarded_metrics(df)
+    return with_guarded_metrics(df, rounded=rounded)
+
+
+def export_order(file_name, line_no):
+    """Export order (date in the file name, file name, line number) as one BINARY key.
+
+    The date is fixed-width text, the file name is closed by a NUL byte (so a
+    name sorts before its extensions, as strings do) and the line number is
+    sign-flipped big-endian, so unsigned byte order is the export order.
+    """
+    from fragline.operators.messages import sortable_long
+    export_date = F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.concat(F.rpad(export_date, 10, " ").cast("binary"), file_name.cast("binary"),
+                    F.unhex(F.lit("00")), F.unhex(sortable_long(line_no)))
 
 
 def event_records(events: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Field-by-field merge of all valid messages into one profile per player."""
-    return P.merge_profiles(R.message_records(messages(spark, folder)))
+    return P.merge_profiles(R.message_records(messages(spark, folder), rounded=False),
+                            round_after=True)
 
 
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +79,15 @@ def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored profiles with every valid message merged in (batch form of the upsert)."""
-    updates = P.merge_updates(R.message_records(messages(spark, folder)))
+    updates = P.merge_updates(R.message_records(messages(spark, folder), rounded=False),
+                              round_after=True)
     return P.apply_updates(store(spark, folder), updates)
 
 
 def csv_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles built from the CSV exports alone, rows merged in export order."""
     rows = CSV.validated_rows(stat_lines(spark, folder))
-    prof = P.merge_profiles(R.csv_records(rows))
+    prof = P.merge_profiles(R.csv_records(rows, rounded=False), round_after=True)
     return prof.select("player", *COUNTERS, "tier", *GUARDED_METRICS)
 
 
@@ -99,16 +101,14 @@ def advertised_flow_profiles(spark: SparkSession, folder: str) -> DataFrame:
     rows = CSV.validated_rows(stat_lines(spark, folder))
     stamp = F.unix_micros(F.current_timestamp()) / F.lit(1e6)
     values = E.csv_message_values(rows, stamp)
-    export_date = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     topic_dir = new_work_dir(spark, "advertised_flow") + "/topic"
     (values.select(F.lit(None).cast("binary").alias("key"), "value",
                    F.lit("match-stats").alias("topic"),
-                   F.struct(export_date.alias("export_date"), F.col("file_name"),
-                            F.col("line_no")).alias("send_order"))
+                   R.export_order(F.col("file_name"), F.col("line_no")).alias("send_order"))
      .write.parquet(topic_dir))
     sent = spark.read.parquet(topic_dir)
-    records = R.message_records(sent, order="send_order")
-    return P.apply_updates(store(spark, folder), P.merge_updates(records))
+    records = R.message_records(sent, order="send_order", rounded=False)
+    return P.apply_updates(store(spark, folder), P.merge_updates(records, round_after=True))
 
 
 # ---- stored-table reports -----------------------------------------------------------

@@ -21,10 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over all cores when it has fewer partitions than cores.
+    """Spread a batch scan over all cores when it has fewer partitions than cores.
 
     Large inputs already have one partition per file split and pass through
-    untouched; only small, unsplittable inputs pay the extra shuffle.
+    untouched; only small, unsplittable inputs pay the extra (round-robin,
+    retry-safe) shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -47,9 +47,12 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict, name:
 
 def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict = AVAILABLE_NOW):
-    """Merge valid messages into per-player state; write the changed groups each batch."""
+    """Merge valid messages into per-player state; write the changed groups each batch.
+
+    The state holds unrounded metrics; readers round them once per player.
+    """
     table = BatchTable(table_path)
-    state = P.merge_rows(R.message_records(messages))
+    state = P.merge_rows(R.message_records(messages, rounded=False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -65,7 +68,7 @@ def read_profile_updates(spark: SparkSession, table_path: str) -> DataFrame:
               .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in ("player", P.KEY)]),
                             F.col("batch_id")).alias("_r"))
               .select("player", P.KEY, "_r.*"))
-    return P.fold_members(latest)
+    return P.round_metrics(P.fold_members(latest))
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:

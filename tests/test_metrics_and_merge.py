@@ -112,4 +112,6 @@ def test_csv_profiles_merge_in_export_order(spark, small):
 
 def test_records_keep_message_order(spark, small):
     recs = R.message_records(jobs.messages(spark, small))
-    assert recs.schema["seq"].dataType.simpleString().startswith("struct<ts:timestamp")
+    assert recs.schema["seq"].dataType.simpleString() == "binary"
+    first = recs.orderBy("seq").select("seq").first().seq
+    assert len(first) == 24
