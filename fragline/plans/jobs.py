@@ -43,11 +43,16 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_stream(spark: SparkSession, folder: str, name: str = "stat_messages",
                    max_files_per_trigger: int = None) -> DataFrame:
-    """The message table of ``folder`` as a file stream (new files are new messages)."""
+    """The message table of ``folder`` as a file stream (new files are new messages).
+
+    A file with one row group is one task; the stream is spread over the
+    cores before the decode, as ``minPartitions`` does for a Kafka topic with
+    few partitions.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder).repartition(spark.sparkContext.defaultParallelism)
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,12 +24,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(spark: SparkSession, path: str = None, *, bootstrap_servers: str = None,
                       topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
                       max_files_per_trigger: int = None,
-                      max_offsets_per_trigger: int = None) -> DataFrame:
+                      max_offsets_per_trigger: int = None,
+                      min_partitions: int = None) -> DataFrame:
     """Subscribe to the stats topic as a stream.
 
-    ``bootstrap_servers`` selects a Kafka source starting at ``starting_offsets``;
-    otherwise ``path`` is a folder (or file) of Parquet message files read as a
-    file stream, each file once, in arrival order.
+    ``bootstrap_servers`` selects a Kafka source starting at ``starting_offsets``
+    (``min_partitions`` splits a topic with few partitions over more tasks);
+    otherwise ``path`` is a folder of Parquet message files read as a file
+    stream, each file once, in arrival order (``min_partitions`` then spreads
+    the rows with a round-robin shuffle).
     """
     if bootstrap_servers:
         reader = (spark.readStream.format("kafka")
@@ -38,11 +41,14 @@ def read_topic_stream(spark: SparkSession, path: str = None, *, bootstrap_server
                   .option("startingOffsets", starting_offsets))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def as_topic_rows(df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
