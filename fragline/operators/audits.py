@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragline.operators import messages as M
-from fragline.operators.metrics import kd_ratio_guarded, kd_ratio_zero_safe
+from fragline.functions.rounding import round_exact_columns
+from fragline.operators.metrics import kd_ratio_zero_safe
 from fragline.schemas import COUNTERS, MESSAGE_ID
 
 
@@ -82,9 +83,12 @@ def guarded_vs_zero_safe_kd(messages: DataFrame) -> DataFrame:
         *MESSAGE_ID, "player",
         M.clean_member("kills").alias("_ck"), M.clean_member("deaths").alias("_cd"),
         M.typed_member("kills").alias("_tk"), M.typed_member("deaths").alias("_td"))
-    both = inputs.select(
-        *MESSAGE_ID, "player",
-        kd_ratio_guarded(F.col("_ck"), F.col("_cd")).alias("kd_guarded"),
+    raw = inputs.withColumn("kd_guarded", F.when(
+        F.col("_ck").isNotNull() & (F.col("_ck") != 0) & F.col("_cd").isNotNull() & (F.col("_cd") != 0),
+        F.col("_ck") / F.greatest(F.col("_cd"), F.lit(1.0))))
+    both = round_exact_columns(raw, ["kd_guarded"]).select(
+        *MESSAGE_ID, "player", "kd_guarded",
         kd_ratio_zero_safe(F.col("_tk"), F.col("_td")).alias("kd_zero_safe"))
-    diff = both.where(~F.col("kd_guarded").eqNullSafe(F.col("kd_zero_safe")))
-    return M.one_per_message(diff)
+    # de-duplicate first: a filter above the aggregate is not pushed down into
+    # the rounding projections, whose expressions it would otherwise inline
+    return M.one_per_message(both).where(~F.col("kd_guarded").eqNullSafe(F.col("kd_zero_safe")))
