@@ -206,3 +206,25 @@ def start_csv_publisher(files: DataFrame, root: str, topic_dir: str, checkpoint:
         BatchTable(topic_dir).write(out, batch_id)
 
     return _start(files, sink, checkpoint, "append", trigger)
+
+
+# ---- compaction -------------------------------------------------------------------
+
+def compact_profile_table(spark: SparkSession, table_path: str, target_path: str) -> int:
+    """Fold a profile stream's batch folders into one base table at ``target_path``.
+
+    Keeps the newest row per (player, member) — the state a reader would
+    resolve — and writes it as a single batch folder numbered like the
+    newest batch folded in, so readers of the target give the same profiles
+    while scanning one folder instead of every micro-batch.  The stream keeps
+    writing to its own table; a later compaction folds the target with the
+    newer batches.  Returns the batch number written.
+    """
+    rows = BatchTable(table_path).read(spark)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    cols = [c for c in rows.columns if c not in ("player", P.KEY, "batch_id")]
+    latest = (rows.groupBy("player", P.KEY)
+              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
+              .select("player", P.KEY, "_r.*"))
+    BatchTable(target_path).write(latest.repartition("player"), newest)
+    return newest

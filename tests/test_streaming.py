@@ -92,3 +92,16 @@ def test_upsert_stream_onto_store_equals_batch(spark, small, scratch):
                            AVAILABLE_NOW).awaitTermination()
     streamed = P.apply_updates(jobs.store(spark, small), S.read_profile_updates(spark, table))
     assert _rows(streamed) == _rows(jobs.current_profiles(spark, small))
+
+
+def test_compaction_keeps_the_profiles(spark, small, scratch):
+    msgs = spark.read.parquet(f"{small}/stat_messages.parquet")
+    source = os.path.join(scratch, "source")
+    msgs.repartition(3).write.parquet(source)
+    table, checkpoint = os.path.join(scratch, "profiles"), os.path.join(scratch, "checkpoint")
+    S.start_profile_stream(_stream(spark, source), table, checkpoint, AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 3
+    target = os.path.join(scratch, "compacted")
+    S.compact_profile_table(spark, table, target)
+    assert spark.read.parquet(target).select("batch_id").distinct().count() == 1
+    assert _rows(S.read_profiles(spark, target)) == _rows(S.read_profiles(spark, table))
