@@ -128,3 +128,55 @@ def test_csv_messages_match_pandas_typing(spark, small):
         return a == b and type(a) is type(b)
 
     assert all(same(want[i][c], got[i][c]) for i in want for c in HEADER.split(","))
+
+
+def test_decoded_field_maps(spark, small):
+    rows = {(r["topic"], r["partition"], r["offset"]): r
+            for r in pq.read_table(f"{small}/stat_messages.parquet").to_pylist()}
+    got = jobs.decode_dynamic(spark, small).collect()
+    assert len(got) == len(_valid(small))
+    for r in got:
+        obj = json.loads(bytes(rows[(r.topic, r.partition, r.offset)]["value"]).decode("utf-8"))
+        want = {k: model.member_text(v) for k, v in obj.items()}
+        assert r.fields == want
+        assert r.extra == {k: v for k, v in want.items() if k not in model.KNOWN}
+
+
+def test_advertised_flow_onto_store(spark, small):
+    lines = pq.read_table(f"{small}/stat_lines.parquet").to_pylist()
+    missing = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+    per_file = collections.defaultdict(list)
+    for line in sorted(lines, key=lambda l: (l["file_name"], l["line_no"])):
+        text = line["line"].removeprefix("﻿").removesuffix("\r")
+        if text == "" or line["line_no"] == 1 or text.lower() == HEADER:
+            continue
+        cells = next(csv.reader([text]))
+        if len(cells) == 10:
+            per_file[line["file_name"]].append([c if c != "" else None for c in cells])
+    records = []
+    for name in sorted(per_file, key=lambda f: (f.split("/")[1], f)):
+        for cells in per_file[name]:
+            if cells[0] is None or cells[0] in missing:
+                continue
+            d = {"player": cells[0], "tier": None if cells[4] is None or cells[4] in missing else cells[4]}
+            for i, c in enumerate(HEADER.split(",")):
+                if c not in ("player", "tier"):
+                    v = cells[i]
+                    d[c] = math.nan if v is None or v in missing else (model.read_text_number(v) or 0.0)
+            d.update(model.guarded_metrics(d))
+            d["extra"] = {}
+            records.append(d)
+    store = pq.read_table(f"{small}/profile_store.parquet").to_pylist()
+    latest = {}
+    for s in sorted(store, key=lambda s: (s["updated_at"], s["created_at"])):
+        latest[s["player"]] = s
+    start = {p: {**{k: v for k, v in s.items() if k not in ("created_at", "updated_at")},
+                 "extra": dict(s["extra"]) if s["extra"] is not None else None}
+             for p, s in latest.items()}
+    want = model.merge(records, start)
+    got = {r.player: r.asDict() for r in jobs.advertised_flow_profiles(spark, small).collect()}
+    assert set(got) == set(want)
+    for p, w in want.items():
+        for k in list(model.COUNTERS) + ["tier"] + list(model.METRICS):
+            assert model.same(w.get(k), got[p][k]), (p, k)
+        assert (w.get("extra") or {}) == (got[p]["extra"] or {})
