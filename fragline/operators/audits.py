@@ -92,3 +92,23 @@ def guarded_vs_zero_safe_kd(messages: DataFrame) -> DataFrame:
     # de-duplicate first: a filter above the aggregate is not pushed down into
     # the rounding projections, whose expressions it would otherwise inline
     return M.one_per_message(both).where(~F.col("kd_guarded").eqNullSafe(F.col("kd_zero_safe")))
+
+
+def late_messages(messages: DataFrame, lag_seconds: float = 60.0) -> DataFrame:
+    """Per player and broker day: valid messages, those whose sender timestamp lags the
+    broker time by more than ``lag_seconds``, and the largest lag in seconds.
+
+    Last write wins by broker order, so a late message can overwrite newer totals;
+    this sizes how often and by how much.  Messages without a numeric sender
+    timestamp count as not late.
+    """
+    valid = M.valid_messages(messages)
+    _, sent = M.timestamp_member()
+    facts = M.one_per_message(valid.select(
+        *MESSAGE_ID, "player", F.to_date(F.col("timestamp")).alias("day"),
+        (F.unix_micros(F.col("timestamp")) / F.lit(1e6) - sent).alias("lag")))
+    late = F.col("lag") > F.lit(float(lag_seconds))
+    return facts.groupBy("player", "day").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(late).cast("bigint").alias("n_late"),
+        F.max(F.when(late, F.col("lag"))).alias("max_lag_seconds"))

@@ -357,6 +357,19 @@ def extra_field_counts(spark, folder):
     return AU.extra_field_counts(messages(spark, folder))
 
 
+def late_message_report(spark, folder):
+    """Per player and day, how many valid messages arrived with a sender time lagging the broker."""
+    return AU.late_messages(messages(spark, folder))
+
+
+def player_name_variants(spark, folder):
+    """Names of the message log that differ only by case, spaces, invisible characters or form."""
+    from fragline.operators.names import name_variants
+    valid = M.valid_messages(messages(spark, folder)).select("player")
+    stored = store(spark, folder).select("player")
+    return name_variants(valid.unionByName(stored))
+
+
 # ---- CSV exports --------------------------------------------------------------------
 
 def csv_ingest_validated(spark, folder):

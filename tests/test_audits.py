@@ -180,3 +180,41 @@ def test_advertised_flow_onto_store(spark, small):
         for k in list(model.COUNTERS) + ["tier"] + list(model.METRICS):
             assert model.same(w.get(k), got[p][k]), (p, k)
         assert (w.get("extra") or {}) == (got[p]["extra"] or {})
+
+
+def test_late_message_report(spark, small):
+    want = collections.defaultdict(lambda: [0, 0, None])
+    seen = set()
+    for r in pq.read_table(f"{small}/stat_messages.parquet").to_pylist():
+        ident = (r["topic"], r["partition"], r["offset"])
+        if ident in seen:
+            continue
+        seen.add(ident)
+        reason, obj = model.decode(r["value"])
+        if reason:
+            continue
+        ts = obj.get("timestamp")
+        sent = float(ts) if isinstance(ts, (int, float)) and not isinstance(ts, bool) else None
+        key = (obj["player"], r["timestamp"].date())
+        want[key][0] += 1
+        if sent is not None and r["timestamp"].timestamp() - sent > 60.0:
+            lag = r["timestamp"].timestamp() - sent
+            want[key][1] += 1
+            want[key][2] = lag if want[key][2] is None else max(want[key][2], lag)
+    got = {(r.player, r.day): [r.n_messages, r.n_late, r.max_lag_seconds]
+           for r in jobs.late_message_report(spark, small).collect()}
+    assert set(got) == set(want)
+    for k, (n, late, lag) in want.items():
+        assert got[k][:2] == [n, late]
+        assert (lag is None and got[k][2] is None) or abs(got[k][2] - lag) < 1e-3
+
+
+def test_name_variants(spark):
+    from fragline.operators.names import name_variants
+    # made-up player names: case, padding, a zero-width space and a decomposed accent
+    zero_width, composed, decomposed = "go\u200bld#1", "Ren\u00e9#2", "Rene\u0301#2"
+    names = ["Gold#1", "gold#1", " gold#1\t", zero_width, composed, decomposed, "solo#3", None]
+    df = spark.createDataFrame([(n,) for n in names], "player string")
+    got = {r.canonical: (r.n_spellings, r.spellings) for r in name_variants(df).collect()}
+    assert got == {"gold#1": (4, sorted(["Gold#1", "gold#1", " gold#1\t", "go​ld#1"])),
+                   "rené#2": (2, sorted(["René#2", "René#2"]))}
