@@ -87,49 +87,45 @@ def round_product_half_even(x: Column, ndigits: int = 2) -> Column:
 def round_exact_columns(df, columns, ndigits: int = 2):
     """``round_exact`` applied to whole columns of ``df``, in small projections.
 
-    The same arithmetic as ``round_exact``, staged over three projections
-    (product and error, integer, value) so that each generated method stays
-    small even when many columns are rounded at once.
+    The same arithmetic as ``round_exact``, staged over four projections
+    (product, error, integer, value) so that each generated method stays
+    small even when many columns are rounded at once.  The stages are
+    written as SQL expressions: one parse per stage instead of dozens of
+    Column calls per column.
     """
     scale = float(10 ** ndigits)
     cols = [c for c in columns if c in df.columns]
     if not cols:
         return df
-    stage1 = {}
-    for c in cols:
-        x = F.col(c).cast("double")
-        p = x * F.lit(scale)
-        cc = x * F.lit(_SPLITTER)
-        stage1[f"_rp_{c}"] = p
-        stage1[f"_rc_{c}"] = cc
-    df = df.withColumns(stage1)
-    stage2 = {}
-    for c in cols:
-        x, p, cc = F.col(c).cast("double"), F.col(f"_rp_{c}"), F.col(f"_rc_{c}")
-        hi = cc - (cc - x)
-        stage2[f"_re_{c}"] = (hi * F.lit(scale) - p) + (x - hi) * F.lit(scale)
-    df = df.withColumns(stage2)
-    stage3 = {}
-    for c in cols:
-        p, err = F.col(f"_rp_{c}"), F.col(f"_re_{c}")
-        r = F.rint(p)
-        tie = F.abs(p - r) == F.lit(0.5)
-        small = (F.when(tie & (err > 0), p + F.lit(0.5))
-                  .when(tie & (err < 0), p - F.lit(0.5))
-                  .otherwise(r)).try_cast("bigint")
-        p_long = p.try_cast("bigint")
-        odd = F.pmod(p_long, F.lit(2)) != 0
-        step = F.when((F.abs(err) == F.lit(0.5)) & odd, F.signum(err)).otherwise(F.rint(err))
-        large = p_long + step.try_cast("bigint")
-        stage3[f"_rk_{c}"] = F.when(F.abs(p) >= F.lit(_NO_FRACTION), large).otherwise(small)
-    df = df.withColumns(stage3)
-    stage4 = {}
-    for c in cols:
-        x, k = F.col(c).cast("double"), F.col(f"_rk_{c}")
-        value = F.when(F.abs(k) < F.lit(_NO_FRACTION), k.cast("double") / F.lit(scale)).otherwise(
-            (k.cast("decimal(20,0)") / F.lit(int(scale)).cast("decimal(8,0)")).cast("double"))
-        value = F.when(value == 0, x * F.lit(0.0)).otherwise(value)
-        passthrough = F.isnan(x) | (F.abs(x) >= F.lit(_NO_FRACTION))
-        stage4[c] = F.when(passthrough, x).otherwise(value)
-    df = df.withColumns(stage4)
+    s, big, splitter = f"{scale!r}D", f"{_NO_FRACTION!r}D", f"{_SPLITTER!r}D"
+
+    def q(name):
+        return "`" + name.replace("`", "``") + "`"
+
+    def x(c):
+        return f"CAST({q(c)} AS DOUBLE)"
+
+    df = df.withColumns({f"_rp_{c}": F.expr(f"{x(c)} * {s}") for c in cols}
+                        | {f"_rc_{c}": F.expr(f"{x(c)} * {splitter}") for c in cols})
+    df = df.withColumns({
+        f"_re_{c}": F.expr(f"((_rc_{c} - (_rc_{c} - {x(c)})) * {s} - _rp_{c}) "
+                           f"+ ({x(c)} - (_rc_{c} - (_rc_{c} - {x(c)}))) * {s}")
+        for c in cols})
+    df = df.withColumns({
+        f"_rk_{c}": F.expr(
+            f"CASE WHEN abs(_rp_{c}) >= {big} THEN "
+            f"try_cast(_rp_{c} AS BIGINT) + try_cast(CASE WHEN abs(_re_{c}) = 0.5D "
+            f"AND pmod(try_cast(_rp_{c} AS BIGINT), 2) != 0 THEN signum(_re_{c}) "
+            f"ELSE rint(_re_{c}) END AS BIGINT) "
+            f"ELSE try_cast(CASE WHEN abs(_rp_{c} - rint(_rp_{c})) = 0.5D AND _re_{c} > 0 "
+            f"THEN _rp_{c} + 0.5D WHEN abs(_rp_{c} - rint(_rp_{c})) = 0.5D AND _re_{c} < 0 "
+            f"THEN _rp_{c} - 0.5D ELSE rint(_rp_{c}) END AS BIGINT) END")
+        for c in cols})
+    df = df.withColumns({
+        c: F.expr(
+            f"CASE WHEN isnan({x(c)}) OR abs({x(c)}) >= {big} THEN {x(c)} "
+            f"ELSE (CASE WHEN v_{c} = 0 THEN {x(c)} * 0.0D ELSE v_{c} END) END"
+            .replace(f"v_{c}", f"(CASE WHEN abs(_rk_{c}) < {big} THEN CAST(_rk_{c} AS DOUBLE) / {s} "
+                               f"ELSE CAST(CAST(_rk_{c} AS DECIMAL(20,0)) / {int(scale)}BD AS DOUBLE) END)"))
+        for c in cols})
     return df.drop(*[f"_r{t}_{c}" for c in cols for t in ("p", "c", "e", "k")])

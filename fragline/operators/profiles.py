@@ -60,15 +60,15 @@ def merge_rows(records: DataFrame, order: str = "seq", key_col: str = "player",
         F.col("tier_set"), F.col("tier"), F.col("timestamp_set"), F.col("timestamp"),
         F.inline(F.concat(profile_row, F.coalesce(member_rows, F.array().cast(
             "array<struct<%s:string,%s:string>>" % (KEY, XVAL))))))
-    is_profile = F.col(KEY).isNull()
-    aggs = [_latest(F.col(c), is_profile & F.col(c).isNotNull(), F.col("_o")).alias(c)
-            for c in MERGED_FIELDS]
+    # one max_by per field, written as SQL: one parse each instead of a dozen Column calls
+    def latest(value: str, is_set: str) -> Column:
+        return F.expr(f"max_by({value}, CASE WHEN {is_set} THEN _o END)")
+
+    aggs = [latest(f"`{c}`", f"{KEY} IS NULL AND `{c}` IS NOT NULL").alias(c) for c in MERGED_FIELDS]
     aggs += [
-        _latest(F.struct(F.col("tier").alias("v")), is_profile & F.col("tier_set"),
-                F.col("_o")).alias("tier_u"),
-        _latest(F.struct(F.col("timestamp").alias("v")), is_profile & F.col("timestamp_set"),
-                F.col("_o")).alias("timestamp_u"),
-        _latest(F.col(XVAL), ~is_profile, F.col("_o")).alias(XVAL),
+        latest("named_struct('v', tier)", f"{KEY} IS NULL AND tier_set").alias("tier_u"),
+        latest("named_struct('v', `timestamp`)", f"{KEY} IS NULL AND timestamp_set").alias("timestamp_u"),
+        latest(XVAL, f"{KEY} IS NOT NULL").alias(XVAL),
         F.max(F.col("_o")).alias("_o"),
     ]
     return rows.groupBy("player", KEY).agg(*aggs)

@@ -106,3 +106,13 @@ def test_exact_mean_ignores_order_and_partitioning(spark):
         got = df.repartition(parts).agg(exact_mean(F.col("x"))).collect()[0][0]
         assert got == want
     assert spark.createDataFrame([(None,)], "x double").agg(exact_mean(F.col("x"))).collect()[0][0] is None
+
+
+def test_staged_column_rounding_is_python_round(spark):
+    from fragline.functions.rounding import round_exact_columns
+    vals = _values() + [float("nan")]
+    df = spark.createDataFrame([(float(v), float(v)) for v in vals], "a double, b double")
+    for nd in (0, 2):
+        got = [tuple(r) for r in round_exact_columns(df, ["a", "b"], nd).collect()]
+        bad = [(v, g) for v, g in zip(vals, got) if not (_same(round(v, nd), g[0]) and _same(round(v, nd), g[1]))]
+        assert not bad, bad[:5]
