@@ -28,7 +28,8 @@ from fragline.sources import csv_exports as CSV
 from fragline.sources.tables import read_table, spread, table_path
 from fragline.sources.topic import publish, read_messages
 from fragline.streaming import jobs as S
-from fragline.streaming.sinks import BatchTable, TEN_SECONDS, new_work_dir, run_until_caught_up
+from fragline.streaming.sinks import (AVAILABLE_NOW, TEN_SECONDS, BatchTable, await_finished,
+                                      new_work_dir, run_until_caught_up)
 
 # Players looked up by the lookup job: the hot player, a name and its other-case twin, a miss.
 LOOKUP_NAMES = ("vantablack#0000A", "Moonquill#00042", "moonquill#00042", "nobody#ZZZZZ")
@@ -435,8 +436,8 @@ def stream_profiles(spark, folder):
     """Field-merged profiles kept current by a stream over the message table."""
     work = new_work_dir(spark, "stream_profiles")
     q = S.start_profile_stream(message_stream(spark, folder), f"{work}/profiles",
-                               f"{work}/checkpoint", trigger=TEN_SECONDS)
-    run_until_caught_up(q)
+                               f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+    await_finished(q)
     return S.read_profiles(spark, f"{work}/profiles")
 
 
@@ -445,19 +446,19 @@ def consumer_profile_upsert(spark, folder):
     work = new_work_dir(spark, "consumer_profile_upsert")
     stream = message_stream(spark, folder)
     quarantine = S.start_quarantine_stream(stream, f"{work}/quarantine", f"{work}/cp_quarantine",
-                                           trigger=TEN_SECONDS)
+                                           trigger=AVAILABLE_NOW)
     profiles = S.start_profile_stream(stream, f"{work}/profiles", f"{work}/cp_profiles",
-                                      trigger=TEN_SECONDS)
-    run_until_caught_up(quarantine)
-    run_until_caught_up(profiles)
+                                      trigger=AVAILABLE_NOW)
+    await_finished(quarantine)
+    await_finished(profiles)
     return P.apply_updates(store(spark, folder), S.read_profile_updates(spark, f"{work}/profiles"))
 
 
 def message_quarantine(spark, folder):
     work = new_work_dir(spark, "message_quarantine")
     q = S.start_quarantine_stream(message_stream(spark, folder), f"{work}/quarantine",
-                                  f"{work}/checkpoint", trigger=TEN_SECONDS)
-    run_until_caught_up(q)
+                                  f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+    await_finished(q)
     return S.read_once_per_message(spark, f"{work}/quarantine",
                                    list(MESSAGE_ID) + ["reason", "value"])
 
@@ -465,8 +466,8 @@ def message_quarantine(spark, folder):
 def topic_read_decode(spark, folder):
     work = new_work_dir(spark, "topic_read_decode")
     q = S.start_topic_decode_stream(message_stream(spark, folder), f"{work}/decoded",
-                                    f"{work}/checkpoint", trigger=TEN_SECONDS)
-    run_until_caught_up(q)
+                                    f"{work}/checkpoint", trigger=AVAILABLE_NOW)
+    await_finished(q)
     return S.read_once_per_message(spark, f"{work}/decoded",
                                    list(MESSAGE_ID) + ["broker_time", "key_text", "value_text"])
 

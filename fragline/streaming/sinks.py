@@ -77,5 +77,13 @@ def run_until_caught_up(query) -> None:
         raise err
 
 
+def await_finished(query) -> None:
+    """Wait for a query started with the available-now trigger; raise its failure."""
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise err
+
+
 TEN_SECONDS = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
