@@ -21,7 +21,7 @@ from fragline.operators import encode as E
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
-from fragline.operators.metrics import kd_ratio_guarded, with_zero_safe_metrics
+from fragline.operators.metrics import kd_ratio_guarded
 from fragline.schemas import (COUNTERS, ENRICHED_COLUMNS, GUARDED_METRICS, MESSAGE_ID,
                               TOPIC_SCHEMA)
 from fragline.sources import csv_exports as CSV
@@ -398,16 +398,10 @@ def csv_to_topic(spark, folder):
     values = E.csv_message_values(rows, stamp)
     topic_dir = new_work_dir(spark, "csv_to_topic") + "/topic"
     published = values.select("line_id", F.lit(None).cast("binary").alias("key"), "value")
-    publish_with_ids(published, topic_dir)
+    publish(published, path=topic_dir, keep=("line_id",))
     return spark.read.parquet(topic_dir).select("line_id", "value")
 
 
-def publish_with_ids(df: DataFrame, topic_dir: str) -> None:
-    """Publish key/value rows to a file topic, keeping ``line_id`` next to each record."""
-    df.select("line_id", "key", "value", F.lit("match-stats").alias("topic")) \
-      .write.mode("append").parquet(topic_dir)
-
-
 # ---- stand-in records from the shared events table -----------------------------------
 
 def events_player_records(spark, folder):

@@ -58,14 +58,25 @@ def as_topic_rows(df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 
 
 def publish(df: DataFrame, *, path: str = None, bootstrap_servers: str = None,
-            topic: str = DEFAULT_TOPIC, retries: int = 5, retry_backoff_ms: int = 1000) -> None:
+            topic: str = DEFAULT_TOPIC, retries: int = 5, retry_backoff_ms: int = 1000,
+            keep=()) -> None:
     """Write ``key``/``value`` rows to the topic, one message per row, from the executors.
 
     Kafka writes retry failed sends ``retries`` times with ``retry_backoff_ms``
     between attempts.  Without Kafka the records are appended as Parquet
-    files under ``path`` (a file-stream topic).
+    files under ``path`` (a file-stream topic).  ``keep`` names columns that
+    travel with each record: as Kafka headers, or as columns of the file topic.
     """
     records = as_topic_rows(df, topic)
+    if keep and bootstrap_servers:
+        headers = F.array(*[F.struct(F.lit(c).alias("key"),
+                                     F.col(c).cast("string").cast("binary").alias("value"))
+                            for c in keep])
+        records = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"),
+                            F.lit(topic).alias("topic"), headers.alias("headers"))
+    elif keep:
+        records = df.select(*keep, F.col("key").cast("binary"), F.col("value").cast("binary"),
+                            F.lit(topic).alias("topic"))
     if bootstrap_servers:
         (records.write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers)
