@@ -22,6 +22,7 @@ from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
 from fragline.operators.metrics import kd_ratio_guarded
+from fragline.operators.stamps import stamp_ingest, stamp_processing
 from fragline.schemas import (COUNTERS, ENRICHED_COLUMNS, GUARDED_METRICS, MESSAGE_ID,
                               TOPIC_SCHEMA)
 from fragline.sources import csv_exports as CSV
@@ -332,9 +333,7 @@ def clean_numeric(spark, folder):
 def processing_stamp(spark, folder):
     decoded = M.with_document(messages(spark, folder))
     typed = M.one_per_message(decoded.select(*MESSAGE_ID, M.typed_member("player").alias("player")))
-    now = F.current_timestamp()
-    return typed.select(*MESSAGE_ID, "player", now.alias("processing_time"),
-                        F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("processed_at"))
+    return stamp_processing(typed)
 
 
 def project_output(spark, folder):
@@ -386,9 +385,8 @@ def raw_csv_kpis(spark, folder):
 
 
 def ingest_stamp(spark, folder):
-    rows = CSV.validated_rows(stat_lines(spark, folder))
-    now = F.unix_micros(F.current_timestamp()) / F.lit(1e6)
-    return rows.select("line_id", "player", now.alias("timestamp"))
+    rows = CSV.validated_rows(stat_lines(spark, folder)).select("line_id", "player")
+    return stamp_ingest(rows)
 
 
 def csv_to_topic(spark, folder):

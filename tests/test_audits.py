@@ -106,7 +106,7 @@ def test_csv_messages_match_pandas_typing(spark, small):
     files = collections.defaultdict(list)
     lines = pq.read_table(f"{small}/stat_lines.parquet").to_pylist()
     for line in sorted(lines, key=lambda l: (l["file_name"], l["line_no"])):
-        text = line["line"].removeprefix("﻿").removesuffix("\r")
+        text = line["line"].removeprefix("\ufeff").removesuffix("\r")
         if text == "" or line["line_no"] == 1 or text.lower() == HEADER:
             continue
         if len(next(csv.reader([text]))) == 10:
@@ -147,7 +147,7 @@ def test_advertised_flow_onto_store(spark, small):
     missing = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
     per_file = collections.defaultdict(list)
     for line in sorted(lines, key=lambda l: (l["file_name"], l["line_no"])):
-        text = line["line"].removeprefix("﻿").removesuffix("\r")
+        text = line["line"].removeprefix("\ufeff").removesuffix("\r")
         if text == "" or line["line_no"] == 1 or text.lower() == HEADER:
             continue
         cells = next(csv.reader([text]))
@@ -216,5 +216,5 @@ def test_name_variants(spark):
     names = ["Gold#1", "gold#1", " gold#1\t", zero_width, composed, decomposed, "solo#3", None]
     df = spark.createDataFrame([(n,) for n in names], "player string")
     got = {r.canonical: (r.n_spellings, r.spellings) for r in name_variants(df).collect()}
-    assert got == {"gold#1": (4, sorted(["Gold#1", "gold#1", " gold#1\t", "go​ld#1"])),
+    assert got == {"gold#1": (4, sorted(["Gold#1", "gold#1", " gold#1\t", "go\u200bld#1"])),
                    "rené#2": (2, sorted(["René#2", "René#2"]))}

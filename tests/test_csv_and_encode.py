@@ -19,7 +19,7 @@ def _python_parse(lines):
     valid, rejected = {}, {}
     for line in lines:
         text = line["line"]
-        if text.startswith("﻿"):
+        if text.startswith("\ufeff"):
             text = text[1:]
         if text.endswith("\r"):
             text = text[:-1]
@@ -43,7 +43,7 @@ def test_validated_and_rejected_lines(spark, odd):
 
 def test_hand_made_lines(spark):
     # made-up export lines: BOM header, quoted cells, CRLF, blank, repeated header, wrong widths
-    lines = ["﻿Player,Assists,Damage_Received,Headshots,Tier,Traded,Kills,Matches,Deaths,Damage\r",
+    lines = ["\ufeffPlayer,Assists,Damage_Received,Headshots,Tier,Traded,Kills,Matches,Deaths,Damage\r",
              'a#1,"2,230",5,3,Gold,1,10,2,4,"1,500"\r', "", HEADER.upper(),
              '"b, the ""second""",1,2,3,,4,5,6,7,8', "c#3,1,2,3", "d#4,1,2,3,Gold,4,5,6,7,8,9"]
     df = spark.createDataFrame([(i + 1, "exports/2026-09-01/x.csv", i + 1, l) for i, l in enumerate(lines)],
@@ -102,3 +102,22 @@ def test_csv_messages_type_columns_per_file(spark):
     assert math.isnan(out[1]["damage_received"]) and math.isnan(out[1]["damage"])
     assert out[3]["kills"] == "1,200" and math.isnan(out[3]["tier"])
     assert out[1]["timestamp"] == 1.5
+
+
+def test_stamps_with_a_fixed_clock(spark):
+    import datetime
+    from fragline.operators.stamps import stamp_ingest, stamp_processing
+    df = spark.createDataFrame([("a#1",)], "player string")
+    when = datetime.datetime(2026, 9, 1, 12, 0, 0, 250000)
+    assert stamp_ingest(df, now=when).first().timestamp == when.replace(
+        tzinfo=datetime.timezone.utc).timestamp()
+    row = stamp_processing(df, now=when).first()
+    assert datetime.datetime.fromisoformat(row.processed_at).replace(tzinfo=None) == row.processing_time
+
+
+def test_processing_stamp_reads_back(spark, small):
+    import datetime
+    rows = jobs.processing_stamp(spark, small).select("processing_time", "processed_at").distinct().collect()
+    assert len(rows) == 1
+    parsed = datetime.datetime.fromisoformat(rows[0].processed_at)
+    assert parsed.astimezone(datetime.timezone.utc).replace(tzinfo=None) == rows[0].processing_time
