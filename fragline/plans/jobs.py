@@ -320,7 +320,7 @@ def decode_typed(spark, folder):
 
 def decode_dynamic(spark, folder):
     valid = M.valid_messages(messages(spark, folder))
-    fields = valid.select(*MESSAGE_ID, "player", M.member_texts().alias("fields"))
+    fields = valid.select(*MESSAGE_ID, "player", M.member_texts_as_sent().alias("fields"))
     out = fields.withColumn("extra", M.extra_members(F.col("fields")))
     return M.one_per_message(out)
 

@@ -136,10 +136,14 @@ def test_decoded_field_maps(spark, small):
     got = jobs.decode_dynamic(spark, small).collect()
     assert len(got) == len(_valid(small))
     for r in got:
-        obj = json.loads(bytes(rows[(r.topic, r.partition, r.offset)]["value"]).decode("utf-8"))
-        want = {k: model.member_text(v) for k, v in obj.items()}
+        text = bytes(rows[(r.topic, r.partition, r.offset)]["value"]).decode("utf-8")
+        obj = json.loads(text)
+        # top-level numbers keep the spelling they were sent with
+        tokens = json.loads(text, parse_float=lambda t: ("number", t), parse_int=lambda t: ("number", t))
+        want = {k: tokens[k][1] if isinstance(tokens[k], tuple) else model.member_text(v)
+                for k, v in obj.items()}
         assert r.fields == want
-        assert r.extra == {k: v for k, v in want.items() if k not in model.KNOWN}
+        assert r.extra == {k: model.member_text(v) for k, v in obj.items() if k not in model.KNOWN}
 
 
 def test_advertised_flow_onto_store(spark, small):
