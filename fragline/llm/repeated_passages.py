@@ -12,6 +12,7 @@ block.  When very many blocks fill it, more windows are compared, and the result
 the same.
 """
 
+import zlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -54,6 +55,13 @@ class BlockIndex:
     def __init__(self, once: np.ndarray, twice: np.ndarray):
         self.once, self.twice = once, twice
 
+    def __getstate__(self) -> list[bytes]:
+        """Compressed, as it is sent to and kept by every executor; a sparse index is small then."""
+        return [zlib.compress(x, 1) for x in (self.once, self.twice)]
+
+    def __setstate__(self, state: list[bytes]) -> None:
+        self.once, self.twice = (np.frombuffer(zlib.decompress(x), np.uint8) for x in state)
+
     def hits(self, windows: np.ndarray) -> np.ndarray:
         """Whether each rolling window of a document is a block elsewhere.
 
