@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fragline.llm.storage import stored
 
-#: The classifier learns from so many labelled documents, and keeps so many words, at most.
+#: The classifier learns from about so many labelled documents at most, chosen by a
+#: hash of their text, and keeps so many words.
 MOST_LABELLED, MOST_WORDS = 20_000, 5_000
 MOST_STEPS, CLOSE = 60, 1e-3
 PRIOR = ""
@@ -46,7 +47,9 @@ def memberships(documents: DataFrame, labelled: DataFrame, domains: list[str]) -
     A text without known words gets the shares of the labelled documents.  Rows that repeat
     an id are taken together; rows without one are left out.
     """
-    some = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text"), "text").limit(MOST_LABELLED)
+    some = labelled.where(F.col("domain").isin(domains))
+    share = MOST_LABELLED / max(1, some.count())
+    some = some.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
     weights = stored(word_weights(some, domains), "weights")
     words = documents.where("doc_id IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
     evidence = words.select("doc_id", F.explode("words").alias("word"), (F.size("words") - 1).alias("tokens")).join(

@@ -14,6 +14,7 @@ the same.
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import compress
 
 import numpy as np
@@ -50,27 +51,34 @@ def index_bits(blocks: np.ndarray) -> np.ndarray:
 
 
 class BlockIndex:
-    """Which blocks occur, and which occur more than once."""
+    """Which blocks occur, and which occur more than once; packed until a task looks one up."""
 
-    def __init__(self, once: np.ndarray, twice: np.ndarray):
-        self.once, self.twice = once, twice
+    def __init__(self, segments: dict[int, tuple[bytes, bytes]]):
+        self.segments = segments
 
-    def __getstate__(self) -> list[bytes]:
-        """Compressed, as it is sent to and kept by every executor; a sparse index is small then."""
-        return [zlib.compress(x, 1) for x in (self.once, self.twice)]
+    def __reduce__(self):
+        return BlockIndex, (self.segments,)
 
-    def __setstate__(self, state: list[bytes]) -> None:
-        self.once, self.twice = (np.frombuffer(zlib.decompress(x), np.uint8) for x in state)
+    @cached_property
+    def maps(self) -> np.ndarray:
+        """The bitmap of all blocks and that of those which are there twice."""
+        size = 1 << SEGMENT_BITS - 3
+        maps = np.zeros((2, 1 << INDEX_BITS - 3), np.uint8)
+        for segment, both in self.segments.items():
+            for k, packed in enumerate(both):
+                maps[k, segment * size:(segment + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
+        return maps
 
     def hits(self, windows: np.ndarray) -> np.ndarray:
         """Whether each rolling window of a document is a block elsewhere.
 
         The document's own blocks are in the index too, so they must be there twice.
         """
+        once, twice = self.maps
         bits = index_bits(windows)
-        found = (self.once[bits >> 3] >> (bits & 7) & 1).all(axis=0)
+        found = (once[bits >> 3] >> (bits & 7) & 1).all(axis=0)
         own = bits[:, ::BLOCK]
-        found[::BLOCK] = (self.twice[own >> 3] >> (own & 7) & 1).all(axis=0)
+        found[::BLOCK] = (twice[own >> 3] >> (own & 7) & 1).all(axis=0)
         return found
 
 
@@ -95,17 +103,13 @@ def block_index(documents: DataFrame) -> BlockIndex:
                 new = np.bincount(np.frombuffer(places, np.uint32), minlength=len(counts))
                 np.minimum(counts + new, 2, out=counts, casting="unsafe")
         for segment, counts in seen.items():
-            maps = [np.packbits(counts >= n, bitorder="little").tobytes() for n in (1, 2)]
+            maps = [zlib.compress(np.packbits(counts >= n, bitorder="little"), 1) for n in (1, 2)]
             yield pa.record_batch([pa.array([segment], pa.int32()), pa.array(maps[:1]), pa.array(maps[1:])],
                                   names=["segment", "once", "twice"])
 
-    once, twice = (np.zeros(1 << INDEX_BITS - 3, np.uint8) for _ in range(2))
-    size = 1 << SEGMENT_BITS - 3
     found = documents.select("text").mapInArrow(blocks, "segment int, places binary").repartition("segment")
-    for row in found.mapInArrow(merged, "segment int, once binary, twice binary").toLocalIterator():
-        at = slice(row["segment"] * size, (row["segment"] + 1) * size)
-        once[at], twice[at] = (np.frombuffer(row[c], np.uint8) for c in ("once", "twice"))
-    return BlockIndex(once, twice)
+    rows = found.mapInArrow(merged, "segment int, once binary, twice binary").collect()
+    return BlockIndex({r["segment"]: (bytes(r["once"]), bytes(r["twice"])) for r in rows})
 
 
 def repeats(documents: DataFrame, passage_words: int) -> DataFrame:
