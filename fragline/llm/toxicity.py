@@ -158,7 +158,7 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, threshold: float = 0
     first = [some.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED) for c in (0, 1)]
     chosen = F.broadcast(first[0].union(first[1]))
     labelled = stored(documents.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text"), "labelled")
-    found = log_ratios(class_counts(labelled), shared_counts(documents))
+    found = log_ratios(class_counts(labelled), stored(shared_counts(documents), "spellings"))
     evidence = mean_ratio({r["spelling"]: r["ratio"] for r in found.toLocalIterator()})
     known = labelled.select("toxic", evidence("text").alias("ratio")).toPandas()
     cut = best_cut(known["toxic"].to_numpy(), known["ratio"].to_numpy())
