@@ -5,10 +5,10 @@ doubles, independent of partitioning and summation order.  A floating-point
 ``avg`` is not: the order in which partial sums meet decides the last bits,
 and a later "round to two decimals" can flip on them.
 
-Each value is split into two integers, ``x = hi * 2**-26 + lo * 2**-62``
-(exact for 2**-10 <= |x| < 2**37, which covers stat metrics; outside that
-range the error stays below one unit in the 62nd binary place), and the
-integers are summed as DECIMAL, which is exact.  The sums are partial
+Each value below 2**24 is split into two integers, ``x = hi * 2**-26 + lo * 2**-62``
+(exact from 2**-10 on; below that the error stays under one unit in the 62nd binary
+place), and the integers are summed as DECIMAL, which is exact.  Larger values, far beyond
+any stat metric, and infinities are summed as doubles beside them.  All sums are partial
 aggregates, so the mean costs no more shuffle than ``avg``.
 """
 
@@ -19,28 +19,22 @@ _HI_SCALE = float(2 ** 26)
 _LO_SCALE = float(2 ** 36)
 _HI_TO_LO = 2 ** 36
 _TOTAL_SCALE = float(2 ** 62)
+_SMALL = float(2 ** 24)
 
 
-def _finite(x: Column) -> Column:
-    x = x.cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def exact_sum_parts(x: Column):
-    """The (hi, lo, n) partial aggregates of the finite values of ``x``."""
-    v = _finite(x)
-    scaled = v * F.lit(_HI_SCALE)
+def exact_mean(x: Column) -> Column:
+    """Double nearest the exact mean of the values that are neither NULL nor NaN (NULL when none)."""
+    x = nan_to_null(x)
+    small = F.abs(x) < F.lit(_SMALL)
+    scaled = F.when(small, x) * F.lit(_HI_SCALE)
     hi = F.rint(scaled)
     lo = F.rint((scaled - hi) * F.lit(_LO_SCALE))
-    return (F.sum(hi.cast("decimal(38,0)")), F.sum(lo.cast("decimal(38,0)")), F.count(v))
-
-
-def exact_mean(x: Column) -> Column:
-    """Double nearest the exact mean of the finite values of ``x`` (NULL when none)."""
-    hi_sum, lo_sum, n = exact_sum_parts(x)
-    total = hi_sum * F.lit(_HI_TO_LO).cast("decimal(38,0)") + lo_sum
-    mean_scaled = (total / n.cast("decimal(20,0)")).cast("double")
-    return F.when(n > 0, mean_scaled / F.lit(_TOTAL_SCALE))
+    total = (F.sum(hi.cast("decimal(38,0)")) * F.lit(_HI_TO_LO).cast("decimal(38,0)")
+             + F.sum(lo.cast("decimal(38,0)")))
+    n = F.count(x)
+    mean = (total / n.cast("decimal(20,0)")).cast("double") / F.lit(_TOTAL_SCALE)
+    large = F.sum(F.when(~small, x)) / n
+    return F.when(n > 0, F.when(large.isNull(), mean).otherwise(large + F.coalesce(mean, F.lit(0.0))))
 
 
 def nan_to_null(x: Column) -> Column:

@@ -4,20 +4,23 @@ Each message is parsed once into a VARIANT, which keeps the JSON kind of
 every member (a string ``"155"`` is not the number ``155``), accepts bare
 ``NaN``/``Infinity`` tokens, and gives typed values.  Member *text* for
 unknown fields comes from a second, schemaless ``map<string,string>`` parse
-of the same text, which preserves number spelling such as ``155.0`` and
-compact nested JSON; both parses are projections in the same stage.
+of the same text, which keeps numbers as they were spelled and nested JSON
+compact; both parses are projections in the same stage.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fragline.functions.text import float_text
-
 # Parser options: strict JSON apart from the non-numeric number tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
                 "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false"}
 
-_JSON_WS = "[ \\t\\n\\r]*"
+# Marks a number in the text of a message, so that the parser takes it for a string and
+# leaves its spelling alone: a private-use character, which no sender has a use for.
+_MARK = "\ue000"
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_BEFORE_NUMBER = rf'\G((?:[^"0-9-]|-(?![0-9])|{_STRING})*+)'
+_NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
 
 KINDS = ("absent", "null", "number", "nan", "boolean", "array", "object",
          "numeric_text", "junk_text")
@@ -28,21 +31,38 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_document(text: Column) -> Column:
-    """The message text as a VARIANT, NULL when it is not JSON."""
-    return F.from_json(text, "variant", JSON_OPTIONS)
+def parse_envelope(text: Column) -> Column:
+    """The text and its hash as a VARIANT array, NULL when they make no JSON array.
 
+    The parser stops at the end of a value.  Only when the text is one complete value is
+    its hash the second element.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")),
+                       "variant", JSON_OPTIONS)
+
+
+def document(envelope: Column) -> Column:
+    """The message as a VARIANT, NULL when it is not JSON."""
+    return F.try_variant_get(envelope, "$[0]", "variant")
 
-def parse_members(text: Column) -> Column:
-    """Top-level members as name -> text, NULL when the text is not a JSON object."""
-    return F.from_json(text, "map<string,string>", JSON_OPTIONS)
 
+def is_json_object(value: Column, text: Column, envelope: Column) -> Column:
+    """True when the bytes are UTF-8 text of one complete JSON object and nothing else."""
+    return (F.coalesce(F.try_variant_get(envelope, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+            & F.try_variant_get(envelope, "$[2]", "variant").isNull()
+            & (variant_kind(document(envelope)) == "object")
+            & F.is_valid_utf8(value.cast("string")))
 
-def is_json_object(text: Column, doc: Column) -> Column:
-    """True when the text is one complete JSON object and nothing else."""
-    return (doc.isNotNull()
-            & text.rlike("^" + _JSON_WS + "\\{")
-            & text.rlike("\\}" + _JSON_WS + "$"))
+
+def parse_members(text: Column) -> Column:
+    """Top-level members as name -> text, NULL when the text is not a JSON object.
+
+    Strings come as their content; numbers, also those inside other values, as sent.
+    """
+    marked = F.regexp_replace(text, _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+    members = F.from_json(marked, "map<string,string>", JSON_OPTIONS)
+    return F.transform_values(members, lambda _, v: F.regexp_replace(
+        F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
 
 
 def member(doc: Column, name: str) -> Column:
@@ -75,21 +95,16 @@ def as_boolean(x: Column) -> Column:
 
 
 def member_texts(members: Column, doc: Column, exclude=()) -> Column:
-    """Member texts as sent: string content, number and boolean spelling, compact nested JSON.
+    """Member texts as sent: string content, number spelling, compact nested JSON.
 
-    The schemaless parse writes a bare ``NaN`` as ``"NaN"`` and re-prints
-    floats outside [1e-3, 1e7) in exponent form; both are put back into the
-    form a JSON writer uses, but only for members that really are numbers.
+    The schemaless parse writes a bare ``NaN`` as ``"NaN"``; the quotes go where the member
+    really is a number.
     """
     as_map = F.try_variant_get(doc, "$", "map<string,variant>")
 
     def fix(k: Column, v: Column) -> Column:
-        is_number = variant_kind(F.element_at(as_map, k)) == "number"
-        quoted_special = v.isin('"NaN"', '"Infinity"', '"-Infinity"')
-        exponent_form = v.rlike("^-?[0-9](\\.[0-9]+)?E-?[0-9]+$")
-        return (F.when(quoted_special & is_number, F.substring(v, 2, F.length(v) - 2))
-                 .when(exponent_form & is_number, float_text(v.cast("double"), nan="NaN", inf="Infinity"))
-                 .otherwise(v))
+        special = v.isin('"NaN"', '"Infinity"', '"-Infinity"') & (variant_kind(F.element_at(as_map, k)) == "number")
+        return F.when(special, F.substring(v, 2, F.length(v) - 2)).otherwise(v)
 
     if exclude:
         names = F.array(*[F.lit(n) for n in exclude])

@@ -82,7 +82,8 @@ def csv_message_values(rows: DataFrame, stamp: Column) -> DataFrame:
             numeric = F.col(f"{name}__numeric")
             as_float = F.col(f"{name}__float")
             number = F.when(as_float, json_number_text(cell.try_cast("double"))) \
-                      .otherwise(cell.try_cast("decimal(38,0)").cast("string"))
+                      .otherwise(F.coalesce(cell.try_cast("decimal(38,0)").cast("string"),
+                                            F.regexp_replace(F.trim(cell), "^[+]?(-?)0*(?=[0-9])", "$1")))
             token = (F.when(_is_missing(cell), F.lit("NaN"))
                       .when(numeric, number)
                       .otherwise(json_string(cell)))

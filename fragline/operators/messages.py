@@ -56,9 +56,12 @@ def with_document(messages: DataFrame, fields=KNOWN_MEMBERS) -> DataFrame:
     of repeating the extraction, which keeps the generated code small and
     every member extracted once per row.
     """
+    # Of members that repeat a name, the last one counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = (messages.withColumn(TEXT, J.message_text(F.col("value")))
-                  .withColumn(DOC, J.parse_document(F.col(TEXT))))
-    df = df.select("*", J.is_json_object(F.col(TEXT), F.col(DOC)).alias(IS_OBJECT),
+                  .withColumn(ENVELOPE, J.parse_envelope(F.col(TEXT)))
+                  .withColumn(DOC, J.document(F.col(ENVELOPE))))
+    df = df.select("*", J.is_json_object(F.col("value"), F.col(TEXT), F.col(ENVELOPE)).alias(IS_OBJECT),
                    *[J.member(F.col(DOC), f).alias(_x(f)) for f in fields])
     # ``spark_partition_id() >= 0`` always holds.  It makes the last stage
     # non-deterministic, so a filter on these columns (the validity filter)
@@ -70,6 +73,7 @@ def with_document(messages: DataFrame, fields=KNOWN_MEMBERS) -> DataFrame:
 
 
 IS_OBJECT = "_is_object"
+ENVELOPE = "_envelope"
 
 
 def _x(name: str) -> str:
@@ -196,40 +200,6 @@ def member_texts() -> Column:
     return J.member_texts(J.parse_members(F.col(TEXT)), F.col(DOC))
 
 
-_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-
-
-def known_member_text(name: str) -> Column:
-    """Text of a known member as sent: string content, the number token as written,
-    true/false, compact nested JSON; NULL for a JSON null.
-
-    The parsers normalise number spelling (``1788245310.418380`` comes back
-    as ``1788245310.41838``), so the token is read from the message text with
-    the member's name, and kept only when it reads back as the parsed value
-    (which rules out a same-named member of a nested object).
-    """
-    x, kind = doc_member(name), member_kind(name)
-    key = name.replace("\\", "\\\\").replace('"', '\\"')
-    raw = F.regexp_extract(F.col(TEXT), '(?<!\\\\)"' + key + '"\\s*:\\s*' + _JSON_NUMBER, 1)
-    value = J.as_double(x)
-    # NaN, Infinity and spellings the pattern does not cover: a JSON number token
-    number = F.when((raw != "") & (raw.try_cast("double") == value), raw) \
-              .otherwise(json_number_text(value))
-    return (F.when(kind == "string", J.as_string(x))
-             .when(kind == "number", number)
-             .when(kind == "null", F.lit(None).cast("string"))
-             .otherwise(F.element_at(J.parse_members(F.col(TEXT)), F.lit(name))))
-
-
-def member_texts_as_sent() -> Column:
-    """All members of a valid message as name -> text, numbers spelled as sent."""
-    entries = F.array(*[F.struct(F.lit(n).alias("k"), known_member_text(n).alias("v"),
-                                 (member_kind(n) != "absent").alias("p")) for n in KNOWN_MEMBERS])
-    present = F.filter(entries, lambda e: e["p"])
-    known = F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], e["v"])))
-    return F.map_concat(known, extra_texts())
-
-
 def extra_texts() -> Column:
     """The unknown members of a valid message as name -> text."""
     return J.member_texts(J.parse_members(F.col(TEXT)), F.col(DOC), exclude=KNOWN_MEMBERS)

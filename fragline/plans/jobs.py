@@ -45,16 +45,15 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_stream(spark: SparkSession, folder: str, name: str = "stat_messages",
                    max_files_per_trigger: int = None) -> DataFrame:
-    """The message table of ``folder`` as a file stream (new files are new messages).
+    """The message table of ``folder``, one file or a folder of them, as a file stream.
 
-    A file with one row group is one task; the stream is spread over the
-    cores before the decode, as ``minPartitions`` does for a Kafka topic with
-    few partitions.
+    New files are new messages.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).repartition(spark.sparkContext.defaultParallelism)
+    # A file source takes a single file only as the match of a pattern, which may be a folder too.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +319,7 @@ def decode_typed(spark, folder):
 
 def decode_dynamic(spark, folder):
     valid = M.valid_messages(messages(spark, folder))
-    fields = valid.select(*MESSAGE_ID, "player", M.member_texts_as_sent().alias("fields"))
+    fields = valid.select(*MESSAGE_ID, "player", M.member_texts().alias("fields"))
     out = fields.withColumn("extra", M.extra_members(F.col("fields")))
     return M.one_per_message(out)
 
@@ -478,7 +477,7 @@ def batch_counts(spark, folder):
     q = S.start_enrich_stream(message_stream(spark, folder), f"{work}/enriched",
                               f"{work}/checkpoint", trigger=TEN_SECONDS, log_path=f"{work}/log")
     run_until_caught_up(q)
-    return BatchTable(f"{work}/log").read(spark).select("batch", "n")
+    return BatchTable(f"{work}/log").read(spark, S.LOG_SCHEMA).select("batch", "n")
 
 
 def typed_stream_latest(spark, folder):

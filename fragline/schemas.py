@@ -17,15 +17,6 @@ KNOWN_MEMBERS = CSV_COLUMNS + ("timestamp",)
 GUARDED_METRICS = ("kd_ratio", "headshot_percentage", "damage_per_kill",
                    "survival_rate", "impact_score")
 
-# Metrics of the zero-safe (streaming job) profile.
-ZERO_SAFE_METRICS = ("kd_ratio", "damage_per_kill", "headshot_percentage")
-
-# The fixed eleven-field message schema of the streaming job.
-TYPED_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType() if n in ("player", "tier") else T.DoubleType())
-     for n in ("player", "assists", "damage_received", "headshots", "tier", "traded",
-               "kills", "matches", "deaths", "damage", "timestamp")])
-
 # The columns of a Kafka source row (and of the file stand-in for a topic).
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -39,18 +30,7 @@ TOPIC_SCHEMA = T.StructType([
 
 MESSAGE_ID = ("topic", "partition", "offset")
 
-# Output columns of a merged player profile.
-PROFILE_COLUMNS = ("player",) + COUNTERS + ("tier", "timestamp") + GUARDED_METRICS + ("extra",)
-
 # Output columns of the streaming job's enriched record.
 ENRICHED_COLUMNS = ("player", "kills", "deaths", "assists", "headshots", "damage",
                     "damage_received", "tier", "matches", "traded",
                     "kd_ratio", "damage_per_kill", "headshot_percentage", "processing_time")
-
-# Lines and rows of CSV exports.
-CSV_LINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-])

@@ -80,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``kind`` (blank, header or data), ``cells`` (the unquoted cells, an
     empty cell as NULL) and ``n_cells``.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\r\z", "")
     df = lines.withColumn("_clean", text)
     is_header = (F.col("line_no") == 1) | (F.lower(F.col("_clean")) == HEADER)
     kind = (F.when(F.col("_clean") == "", F.lit("blank"))

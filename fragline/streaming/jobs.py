@@ -26,6 +26,7 @@ state is kept.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
@@ -34,6 +35,11 @@ from fragline.operators.metrics import with_zero_safe_metrics
 from fragline.schemas import ENRICHED_COLUMNS, MESSAGE_ID
 from fragline.streaming.sinks import AVAILABLE_NOW, BatchTable
 
+ENRICHED_SCHEMA = T.StructType([T.StructField(c, {
+    "player": T.StringType(), "tier": T.StringType(), "processing_time": T.TimestampType()}.get(c, T.DoubleType()))
+    for c in ENRICHED_COLUMNS])
+LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("n", T.LongType())])
+
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict, name: str = None):
     writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
@@ -117,10 +123,11 @@ def start_enrich_stream(messages: DataFrame, table_path: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = M.one_per_message(batch).persist()
         try:
+            # The log counts what the batch brought, delivered before or not.
             n = rows.count()
             if n == 0:
                 return
-            table.write(rows.drop("seq"), batch_id)
+            table.write_new(rows.drop("seq"), batch_id, MESSAGE_ID)
             if log is not None:
                 spark = batch.sparkSession
                 log.write(spark.createDataFrame([(int(batch_id), int(n))], "batch bigint, n bigint"),
@@ -132,7 +139,8 @@ def start_enrich_stream(messages: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_enriched(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_once_per_message(spark, table_path, ENRICHED_COLUMNS)
+    """The enriched records; the table holds each message once."""
+    return BatchTable(table_path).read(spark, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
 # ---- latest enriched row per player -----------------------------------------------
@@ -158,7 +166,7 @@ def start_typed_latest_stream(messages: DataFrame, table_path: str, checkpoint:
 
 
 def read_typed_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = BatchTable(table_path).read(spark)
+    rows = BatchTable(table_path).read(spark, T.StructType(ENRICHED_SCHEMA.fields + [T.StructField("seq", T.BinaryType())]))
     row = F.struct(*[F.col(c) for c in ENRICHED_COLUMNS if c != "player"])
     return (rows.groupBy("player").agg(F.max_by(row, F.col("seq")).alias("_r"))
             .select("player", "_r.*"))

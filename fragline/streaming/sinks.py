@@ -8,10 +8,11 @@ partition discovery and resolve "latest per key" themselves (merge on read),
 which is what lets an upsert work on plain Parquet with no MERGE statement.
 
 Working folders (checkpoints and sink tables) live under the cluster's
-shared checkpoint folder, ``spark.checkpoint.dir``.  Only when the session
-names none (a local test session) is a fresh local folder created and set.
+shared checkpoint folder, ``spark.checkpoint.dir``.  A local session that
+names none gets a fresh local folder; on a cluster that is an error.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="fragline-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -44,6 +47,13 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def write_new(self, df: DataFrame, batch_id: int, keys) -> None:
+        """Write the rows whose ``keys`` no other batch has written, so each is there once."""
+        if self.exists(df.sparkSession):
+            rows = self.read(df.sparkSession)
+            df = df.join(rows.where(rows["batch_id"] != batch_id).select(*keys), list(keys), "left_anti")
+        self.write(df, batch_id)
+
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
