@@ -16,6 +16,8 @@ from fragline.llm.storage import stored
 MOST_LABELLED, MOST_WORDS = 20_000, 5_000
 MOST_STEPS, CLOSE = 60, 1e-3
 PRIOR = ""
+#: The log-probability of a domain that no labelled document has.
+NEVER = -1e9
 
 
 def words_of(text: Column) -> Column:
@@ -35,9 +37,12 @@ def word_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS)
     texts = counts.where(F.col("word") == PRIOR).select(
         F.col("n").alias("all"), *(F.col(f"n{k}").alias(f"all{k}") for k in range(len(domains))))
-    weights = [F.log((F.col(f"n{k}") + 0.5) / F.when(F.col("word") == PRIOR, F.col("all")).otherwise(F.col(f"all{k}") + 1))
-               for k in range(len(domains))]
-    return frequent.join(F.broadcast(texts)).select("word", F.array(*weights).alias("weights"))
+
+    def weight(k: int) -> Column:
+        texts = F.when(F.col("word") == PRIOR, F.col("all")).otherwise(F.col(f"all{k}") + 1)
+        return F.when(F.col(f"all{k}") == 0, NEVER).otherwise(F.log((F.col(f"n{k}") + 0.5) / texts))
+
+    return frequent.join(F.broadcast(texts)).select("word", F.array(*map(weight, range(len(domains)))).alias("weights"))
 
 
 def memberships(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
