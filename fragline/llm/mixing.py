@@ -116,6 +116,7 @@ def mixed(documents: DataFrame, labelled: DataFrame, targets: dict[str, float],
     Rows without an id stay once.
     """
     copies = document_rates(documents, labelled, targets, floor).select(F.col("doc_id").alias("of"), "copies")
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(copies, F.col("id") == F.col("of"), "left")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(
+        copies.hint("shuffle_hash"), F.col("id") == F.col("of"), "left")
     times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
     return rows.select("row", F.explode(times)).select("row.*")

@@ -183,7 +183,8 @@ def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int =
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
     kept = stored(kept, "kept")
-    once = documents.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
+    # One plan at every size: the ids grow with the documents, so they are never broadcast.
+    once = documents.join(kept.where("rows = 1").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     repeated = documents.join(kept.where("rows > 1").select("doc_id"), "doc_id", "left_semi")
     unnamed = documents.where("doc_id IS NULL")
     return once.union(repeated.dropDuplicates(["doc_id"])).union(unnamed).select(documents.columns)
