@@ -12,6 +12,8 @@ per-partition top-k merged in one task (``TakeOrderedAndProject``), never a
 global sort, and the rank is numbered over those k rows only.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from fragline.functions.aggregates import exact_mean, nan_to_null
 from fragline.functions.rounding import round_product_half_even
 from fragline.functions.text import fixed_decimals
 from fragline.operators import metrics as MX
+from fragline.schemas import GUARDED_METRICS
 
 DISPLAY_COLUMNS = ("player", "kd_ratio", "headshot_percentage", "damage_per_kill",
                    "impact_score", "tier", "kills", "deaths")
@@ -232,3 +235,22 @@ def dashboard(df: DataFrame) -> dict:
 
 def col_or_null(df: DataFrame, name: str, dtype: str = "double") -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+
+def metric_correlations(df: DataFrame, metrics=GUARDED_METRICS) -> DataFrame:
+    """Pearson correlation of each pair of metrics: metric_a, metric_b, n, correlation.
+
+    A row counts for a pair when both values are finite.  The correlation is NULL with
+    fewer than two such rows, or when one of the metrics has a single value in them.
+    """
+    def pair(a: str, b: str):
+        both = F.abs(nan_to_null(F.col(a))) + F.abs(nan_to_null(F.col(b))) < F.lit(float("inf"))
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        # ``corr`` divides by zero, and so fails, where a metric does not vary.
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.count(x).alias("n"),
+                        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
+
+    pairs = F.array(*(pair(a, b) for a, b in combinations(metrics, 2)))
+    return df.agg(pairs.alias("pairs")).select(F.inline("pairs"))

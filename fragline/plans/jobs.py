@@ -151,6 +151,11 @@ def tier_comparison(spark, folder):
     return A.tier_comparison(store(spark, folder))
 
 
+def metric_correlations(spark, folder):
+    """How the stored metrics move together, for all pairs of them."""
+    return A.metric_correlations(store(spark, folder))
+
+
 def positive_kd(spark, folder):
     return A.positive_kd(store(spark, folder))
 
