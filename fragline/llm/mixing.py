@@ -33,16 +33,16 @@ def word_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
     """
     seen = labelled.select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     each = [F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)]
-    counts = seen.groupBy("word").agg(F.count("*").alias("n"), *each)
+    counts = stored(seen.groupBy("word").agg(F.count("*").alias("n"), *each), "word_counts")
     frequent = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS)
-    texts = counts.where(F.col("word") == PRIOR).select(
-        F.col("n").alias("all"), *(F.col(f"n{k}").alias(f"all{k}") for k in range(len(domains))))
+    every, *texts = counts.where(F.col("word") == PRIOR).drop("word").first() or [0] * (len(domains) + 1)
 
     def weight(k: int) -> Column:
-        texts = F.when(F.col("word") == PRIOR, F.col("all")).otherwise(F.col(f"all{k}") + 1)
-        return F.when(F.col(f"all{k}") == 0, NEVER).otherwise(F.log((F.col(f"n{k}") + 0.5) / texts))
+        if texts[k] == 0:
+            return F.lit(NEVER)
+        return F.log((F.col(f"n{k}") + 0.5) / F.when(F.col("word") == PRIOR, every).otherwise(texts[k] + 1))
 
-    return frequent.join(F.broadcast(texts)).select("word", F.array(*map(weight, range(len(domains)))).alias("weights"))
+    return frequent.select("word", F.array(*map(weight, range(len(domains)))).alias("weights"))
 
 
 def memberships(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
