@@ -122,13 +122,18 @@ def latest_stored(store: DataFrame) -> DataFrame:
 
 
 def apply_updates(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply field updates on top of the stored profiles (an upsert keyed by player).
+    """Apply field updates on top of the latest stored document per player."""
+    return upsert(latest_stored(store), updates)
+
+
+def upsert(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply field updates to profiles, both with one row per player.
 
     A field that no update sets keeps its stored value, NaN included; the
     ``extra`` maps merge name by name with update values winning.  Players
     only in the store are unchanged; players only in the updates are new.
     """
-    s = latest_stored(store).alias("s")
+    s = profiles.alias("s")
     u = updates.alias("u")
     joined = s.join(u, F.col("s.player") == F.col("u.player"), "full_outer")
     stored_extra = F.coalesce(F.col("s.extra"), F.create_map().cast("map<string,string>"))

@@ -7,7 +7,7 @@ map of unknown members.  ``profiles.merge_profiles`` turns records into
 profiles whatever their source.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragline.functions.numbers import csv_cell_number
@@ -29,17 +29,27 @@ def message_records(messages: DataFrame, keep_identity: bool = False,
     per player afterwards.
     """
     df = M.valid_messages(messages)
+    seq = F.col(order) if order else M.message_order(df)
+    df = df.select(*(MESSAGE_ID if keep_identity else ()), *_record_members(seq))
+    return with_guarded_metrics(df, rounded=rounded)
+
+
+def judged_records(messages: DataFrame) -> DataFrame:
+    """All messages, decoded once: identity, ``reason`` and ``value`` of the rejected ones,
+    and the record, with unrounded metrics, of the valid ones (``reason`` is NULL)."""
+    df = M.with_validity(messages)
+    rejected = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    df = df.select(*MESSAGE_ID, "reason", rejected, *_record_members(M.message_order(df)))
+    return with_guarded_metrics(df, rounded=False)
+
+
+def _record_members(seq: Column) -> list[Column]:
     tier_set, tier = M.tier_member()
     ts_set, ts = M.timestamp_member()
-    ident = [F.col(c) for c in MESSAGE_ID] if keep_identity else []
-    df = df.select(
-        *ident,
-        F.col("player"), (F.col(order) if order else M.message_order(df)).alias("seq"),
-        *M.clean_counters(),
-        tier_set.alias("tier_set"), tier.alias("tier"),
-        ts_set.alias("timestamp_set"), ts.alias("timestamp"),
-        M.extra_texts().alias("extra"))
-    return with_guarded_metrics(df, rounded=rounded)
+    return [F.col("player"), seq.alias("seq"), *M.clean_counters(),
+            tier_set.alias("tier_set"), tier.alias("tier"),
+            ts_set.alias("timestamp_set"), ts.alias("timestamp"),
+            M.extra_texts().alias("extra")]
 
 
 def csv_records(rows: DataFrame, rounded: bool = True) -> DataFrame:

@@ -377,7 +377,10 @@ def player_name_variants(spark, folder):
 # ---- CSV exports --------------------------------------------------------------------
 
 def csv_ingest_validated(spark, folder):
-    return CSV.validated_rows(stat_lines(spark, folder))
+    """The data rows of the exports; lines of another width go to a table of rejected lines."""
+    lines = stat_lines(spark, folder)
+    CSV.rejected_lines(lines).write.parquet(new_work_dir(spark, "csv_ingest_validated") + "/rejected")
+    return CSV.validated_rows(lines)
 
 
 def csv_rejected_lines(spark, folder):
@@ -437,26 +440,27 @@ def stream_profiles(spark, folder):
     return S.read_profiles(spark, f"{work}/profiles")
 
 
+def _consume(spark, folder, work):
+    """The consumer: part the messages, and upsert the valid ones onto the stored profiles."""
+    await_finished(S.start_split_stream(message_stream(spark, folder), f"{work}/valid", f"{work}/rejected",
+                                        f"{work}/checkpoint_split"))
+    await_finished(S.start_record_stream(S.valid_records(spark, f"{work}/valid"), f"{work}/profiles",
+                                         f"{work}/checkpoint_profiles", store=store(spark, folder)))
+
+
 def consumer_profile_upsert(spark, folder):
-    """The consumer job: quarantine rejected messages and upsert the valid ones onto the store."""
+    """The profile table after the consumer has read the whole topic."""
     work = new_work_dir(spark, "consumer_profile_upsert")
-    stream = message_stream(spark, folder)
-    quarantine = S.start_quarantine_stream(stream, f"{work}/quarantine", f"{work}/cp_quarantine",
-                                           trigger=AVAILABLE_NOW)
-    profiles = S.start_profile_stream(stream, f"{work}/profiles", f"{work}/cp_profiles",
-                                      trigger=AVAILABLE_NOW)
-    await_finished(quarantine)
-    await_finished(profiles)
-    return P.apply_updates(store(spark, folder), S.read_profile_updates(spark, f"{work}/profiles"))
+    _consume(spark, folder, work)
+    return S.read_profiles(spark, f"{work}/profiles")
 
 
 def message_quarantine(spark, folder):
+    """The messages that the consumer rejected while it built profiles from the others."""
     work = new_work_dir(spark, "message_quarantine")
-    q = S.start_quarantine_stream(message_stream(spark, folder), f"{work}/quarantine",
-                                  f"{work}/checkpoint", trigger=AVAILABLE_NOW)
-    await_finished(q)
-    return S.read_once_per_message(spark, f"{work}/quarantine",
-                                   list(MESSAGE_ID) + ["reason", "value"])
+    _consume(spark, folder, work)
+    return S.read_once_per_message(spark, f"{work}/rejected", list(MESSAGE_ID) + ["reason", "value"],
+                                   S.REJECTED_SCHEMA)
 
 
 def topic_read_decode(spark, folder):

@@ -123,6 +123,21 @@ def read_stats_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV snapshot for analytics: column names from its header, types inferred."""
+    """A CSV snapshot for analytics: column names from a header, types inferred from the data.
+
+    Every file loses its own header, however it is spelled, and so do headers repeated
+    inside a file.  A column is BIGINT or DOUBLE when all its values read as such.
+    """
     _require_folder(spark, path)
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    rows = spark.read.option("header", True).csv(path)
+    header = ",".join(rows.columns[:len(CSV_COLUMNS)]).lower()
+    rows = rows.where(F.lower(F.concat_ws(",", *(F.col(f"`{c}`") for c in rows.columns[:len(CSV_COLUMNS)]))) != header)
+    texts = [f.name for f in rows.schema if f.dataType == T.StringType()]
+
+    def reads_as(name: str, kind: str):
+        return F.bool_and(F.col(f"`{name}`").try_cast(kind).isNotNull() | F.col(f"`{name}`").isNull())
+
+    fits = rows.agg(F.lit(True), *(reads_as(c, kind) for c in texts for kind in ("bigint", "double"))).first()[1:]
+    kinds = {c: "bigint" if whole else "double" if number else "string"
+             for c, whole, number in zip(texts, fits[::2], fits[1::2])}
+    return rows.select(*(F.col(f"`{c}`").cast(kinds[c]).alias(c) if c in kinds else F.col(f"`{c}`") for c in rows.columns))

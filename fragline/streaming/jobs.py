@@ -8,11 +8,11 @@ and write each micro-batch from the executors into a ``BatchTable``.
   state is the merge aggregate of ``operators.profiles.merge_rows`` (one row
   per player plus one per unknown member name; no expiry).  In update mode
   each micro-batch emits exactly the groups it changed, with their full
-  current values, and writes them; the table read back takes the newest
-  batch per group.  Arrival order, batch boundaries, duplicate deliveries
-  and replays do not matter because every field is a ``max_by`` on message
-  order.
-* ``start_quarantine_stream`` writes rejected messages with a reason.
+  current values, and applies them to a ``ProfileTable``.  Arrival order, batch
+  boundaries, duplicate deliveries and replays do not matter because every
+  field is a ``max_by`` on message order.
+* ``start_split_stream`` parts valid messages, which it passes on as records,
+  from rejected ones, which it writes with a reason.
 * ``start_enrich_stream`` appends each message's fourteen-column enriched
   record (the streaming job's zero-safe metrics) every trigger.
 * ``start_typed_latest_stream`` keeps each player's latest enriched row whole.
@@ -33,11 +33,15 @@ from fragline.operators import profiles as P
 from fragline.operators import records as R
 from fragline.operators.metrics import with_zero_safe_metrics
 from fragline.schemas import ENRICHED_COLUMNS, MESSAGE_ID
+from fragline.streaming.profile_table import ProfileTable
 from fragline.streaming.sinks import AVAILABLE_NOW, BatchTable
 
 ENRICHED_SCHEMA = T.StructType([T.StructField(c, {
     "player": T.StringType(), "tier": T.StringType(), "processing_time": T.TimestampType()}.get(c, T.DoubleType()))
     for c in ENRICHED_COLUMNS])
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("value", T.BinaryType())])
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("n", T.LongType())])
 
 
@@ -52,52 +56,63 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict, name:
 # ---- profiles (field-level upsert) --------------------------------------------------
 
 def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict = AVAILABLE_NOW):
-    """Merge valid messages into per-player state; write the changed groups each batch.
+                         trigger: dict = AVAILABLE_NOW, store: DataFrame = None):
+    """Merge valid messages into per-player state; apply the changed groups to the profile table.
 
-    The state holds unrounded metrics; readers round them once per player.
+    The table starts from the stored profiles, if ``store`` is given.
     """
-    table = BatchTable(table_path)
-    state = P.merge_rows(R.message_records(messages, rounded=False))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-
-    return _start(state, sink, checkpoint, "update", trigger)
+    return start_record_stream(R.message_records(messages, rounded=False), table_path, checkpoint, trigger, store)
 
 
-def read_profile_updates(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per-player field updates from a profile stream's table (newest batch per group)."""
-    rows = BatchTable(table_path).read(spark)
-    cols = [c for c in rows.columns if c != "batch_id"]
-    latest = (rows.groupBy("player", P.KEY)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in ("player", P.KEY)]),
-                            F.col("batch_id")).alias("_r"))
-              .select("player", P.KEY, "_r.*"))
-    return P.round_metrics(P.fold_members(latest))
+def start_record_stream(records: DataFrame, table_path: str, checkpoint: str,
+                        trigger: dict = AVAILABLE_NOW, store: DataFrame = None):
+    """``start_profile_stream`` for messages that are decoded already, with unrounded metrics."""
+    table = ProfileTable(table_path)
+    if store is not None:
+        table.begin(store)
+    return _start(P.merge_rows(records), table.write, checkpoint, "update", trigger)
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     """The current profiles of a profile stream's table."""
-    return P.finish(read_profile_updates(spark, table_path))
+    return ProfileTable(table_path).read(spark)
 
 
-# ---- quarantine -------------------------------------------------------------------
+# ---- valid and rejected messages ------------------------------------------------------
 
-def start_quarantine_stream(messages: DataFrame, table_path: str, checkpoint: str,
-                            trigger: dict = AVAILABLE_NOW):
-    """Write every rejected message with its reason: topic, partition, offset, reason, value."""
-    table = BatchTable(table_path)
-    rejected = M.rejected_messages(messages)
+def start_split_stream(messages: DataFrame, valid_path: str, rejected_path: str, checkpoint: str,
+                       trigger: dict = AVAILABLE_NOW):
+    """Decode each message once; pass the valid ones on as records, and keep the rejected ones.
+
+    ``rejected_path`` gets topic, partition, offset, reason and value.  The records in
+    ``valid_path`` are there at least once: a batch that is retried adds them again, which
+    does not change the profiles merged from them (see ``valid_records``).
+    """
+    rejected = BatchTable(rejected_path)
+    judged = R.judged_records(messages)
+    record = judged.select(*R.RECORD_COLUMNS)
+    spark = messages.sparkSession
+    spark.createDataFrame([], record.schema).write.mode("append").parquet(valid_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(M.one_per_message(batch), batch_id)
+        rows = batch.persist()
+        try:
+            bad = rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "value")
+            rejected.write(M.one_per_message(bad), batch_id)
+            rows.where("reason IS NULL").select(*record.columns).write.mode("append").parquet(valid_path)
+        finally:
+            rows.unpersist()
+
+    return _start(judged, sink, checkpoint, "append", trigger)
 
-    return _start(rejected, sink, checkpoint, "append", trigger)
 
+def valid_records(spark: SparkSession, valid_path: str) -> DataFrame:
+    """The records passed on by ``start_split_stream``, as a stream."""
+    return spark.readStream.schema(spark.read.parquet(valid_path).schema).parquet(valid_path)
 
-def read_once_per_message(spark: SparkSession, table_path: str, columns) -> DataFrame:
-    rows = BatchTable(table_path).read(spark)
+
+def read_once_per_message(spark: SparkSession, table_path: str, columns, schema=None) -> DataFrame:
+    rows = BatchTable(table_path).read(spark, schema)
     return M.one_per_message(rows).select(*columns)
 
 
@@ -214,25 +229,3 @@ def start_csv_publisher(files: DataFrame, root: str, topic_dir: str, checkpoint:
         BatchTable(topic_dir).write(out, batch_id)
 
     return _start(files, sink, checkpoint, "append", trigger)
-
-
-# ---- compaction -------------------------------------------------------------------
-
-def compact_profile_table(spark: SparkSession, table_path: str, target_path: str) -> int:
-    """Fold a profile stream's batch folders into one base table at ``target_path``.
-
-    Keeps the newest row per (player, member) — the state a reader would
-    resolve — and writes it as a single batch folder numbered like the
-    newest batch folded in, so readers of the target give the same profiles
-    while scanning one folder instead of every micro-batch.  The stream keeps
-    writing to its own table; a later compaction folds the target with the
-    newer batches.  Returns the batch number written.
-    """
-    rows = BatchTable(table_path).read(spark)
-    newest = rows.agg(F.max("batch_id")).first()[0]
-    cols = [c for c in rows.columns if c not in ("player", P.KEY, "batch_id")]
-    latest = (rows.groupBy("player", P.KEY)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
-              .select("player", P.KEY, "_r.*"))
-    BatchTable(target_path).write(latest.repartition("player"), newest)
-    return newest

@@ -60,6 +60,17 @@ class BatchTable:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def batches(self, spark: SparkSession) -> list[int]:
+        """The numbers of the batches that are written to the end, in order."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/_SUCCESS")
+        found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or ())
+
+    def read_batches(self, spark: SparkSession, batches: list[int]) -> DataFrame:
+        """Some batches only, with a ``batch_id`` column."""
+        folders = [f"{self.path}/batch_id={b}" for b in batches]
+        return spark.read.option("basePath", self.path).parquet(*folders)
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """All batches with a ``batch_id`` column; an empty frame of ``schema`` when none."""
         if not self.exists(spark):

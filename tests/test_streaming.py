@@ -4,10 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from fragline.operators import profiles as P
+import model
+from fragline.operators import records as R
 from fragline.plans import jobs
 from fragline.schemas import ENRICHED_COLUMNS, TOPIC_SCHEMA
 from fragline.streaming import jobs as S
+from fragline.streaming import profile_table
 from fragline.streaming.sinks import AVAILABLE_NOW, run_until_caught_up
 
 
@@ -75,33 +77,34 @@ def test_typed_latest_stream_equals_batch(spark, small, scratch):
     assert _rows(got) == _rows(jobs.latest_rows(spark, small))
 
 
-def test_quarantine_stream_equals_batch(spark, small, scratch):
-    table, checkpoint = os.path.join(scratch, "q"), os.path.join(scratch, "checkpoint")
-    q = S.start_quarantine_stream(jobs.message_stream(spark, small), table, checkpoint,
-                                  {"processingTime": "1 second"})
+def test_split_stream_parts_valid_and_rejected_messages(spark, small, scratch):
+    valid, rejected = os.path.join(scratch, "valid"), os.path.join(scratch, "rejected")
+    q = S.start_split_stream(jobs.message_stream(spark, small), valid, rejected, os.path.join(scratch, "checkpoint"),
+                             {"processingTime": "1 second"})
     run_until_caught_up(q)
-    got = S.read_once_per_message(spark, table, ["topic", "partition", "offset", "reason"])
-    from fragline.operators import messages as M
-    want = M.one_per_message(M.rejected_messages(jobs.messages(spark, small))).drop("value")
-    assert _rows(got) == _rows(want)
-
-
-def test_upsert_stream_onto_store_equals_batch(spark, small, scratch):
-    table, checkpoint = os.path.join(scratch, "profiles"), os.path.join(scratch, "checkpoint")
-    S.start_profile_stream(jobs.message_stream(spark, small), table, checkpoint,
-                           AVAILABLE_NOW).awaitTermination()
-    streamed = P.apply_updates(jobs.store(spark, small), S.read_profile_updates(spark, table))
-    assert _rows(streamed) == _rows(jobs.current_profiles(spark, small))
-
-
-def test_compaction_keeps_the_profiles(spark, small, scratch):
-    msgs = spark.read.parquet(f"{small}/stat_messages.parquet")
-    source = os.path.join(scratch, "source")
-    msgs.repartition(3).write.parquet(source)
-    table, checkpoint = os.path.join(scratch, "profiles"), os.path.join(scratch, "checkpoint")
-    S.start_profile_stream(_stream(spark, source), table, checkpoint, AVAILABLE_NOW).awaitTermination()
-    assert spark.read.parquet(table).select("batch_id").distinct().count() == 3
-    target = os.path.join(scratch, "compacted")
-    S.compact_profile_table(spark, table, target)
-    assert spark.read.parquet(target).select("batch_id").distinct().count() == 1
-    assert _rows(S.read_profiles(spark, target)) == _rows(S.read_profiles(spark, table))
+    got = S.read_once_per_message(spark, rejected, ["topic", "partition", "offset", "reason"])
+    seen, want = {}, []
+    for r in spark.read.parquet(f"{small}/stat_messages.parquet").collect():
+        reason = model.decode(r["value"])[0]
+        if reason and seen.setdefault((r["topic"], r["partition"], r["offset"]), r) is r:
+            want.append((r["topic"], r["partition"], r["offset"], reason))
+    assert _rows(got) == sorted(want, key=repr)
+    records = R.message_records(jobs.messages(spark, small), rounded=False)
+    assert _rows(spark.read.parquet(valid)) == _rows(records.select(*R.RECORD_COLUMNS))
+
+
+def test_consumer_upserts_onto_the_store(spark, odd):
+    assert _rows(jobs.consumer_profile_upsert(spark, odd)) == _rows(jobs.current_profiles(spark, odd))
+
+
+def test_profile_table_folds_its_last_base_with_newer_batches(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(profile_table, "FOLD_EVERY", 2)
+    source, table = os.path.join(scratch, "source"), os.path.join(scratch, "profiles")
+    spark.read.parquet(f"{small}/stat_messages.parquet").repartition(5).write.parquet(source)
+    S.start_profile_stream(_stream(spark, source), table, os.path.join(scratch, "checkpoint"), AVAILABLE_NOW,
+                           jobs.store(spark, small)).awaitTermination()
+    kept = profile_table.ProfileTable(table)
+    assert kept.base.batches(spark) == [-1, 1, 3] and kept.changes.batches(spark) == [0, 1, 2, 3, 4]
+    read = kept.read(spark)
+    assert {f.rsplit("/", 2)[1] for f in read.inputFiles()} == {"batch_id=3", "batch_id=4"}
+    assert _rows(read) == _rows(jobs.current_profiles(spark, small))
