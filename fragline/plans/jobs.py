@@ -22,6 +22,7 @@ from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
 from fragline.operators.metrics import kd_ratio_guarded
+from fragline.operators.reconciliation import export_differences
 from fragline.operators.stamps import stamp_ingest, stamp_processing
 from fragline.schemas import (COUNTERS, ENRICHED_COLUMNS, GUARDED_METRICS, MESSAGE_ID,
                               TOPIC_SCHEMA)
@@ -117,6 +118,12 @@ def advertised_flow_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.apply_updates(store(spark, folder), P.merge_updates(records, round_after=True))
 
 
+def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters in which a player's newest export and the profile table of that day disagree."""
+    return export_differences(R.csv_records(CSV.validated_rows(stat_lines(spark, folder)), rounded=False),
+                              R.message_records(messages(spark, folder), rounded=False), store(spark, folder))
+
+
 # ---- stored-table reports -----------------------------------------------------------
 
 def total_players(spark, folder):
