@@ -447,18 +447,18 @@ def stream_profiles(spark, folder):
     return S.read_profiles(spark, f"{work}/profiles")
 
 
-def _consume(spark, folder, work):
-    """The consumer: part the messages, and upsert the valid ones onto the stored profiles."""
+def _consume(spark, folder, work, stored=None):
+    """The consumer: part the messages, and upsert the valid ones onto the stored profiles, if any."""
     await_finished(S.start_split_stream(message_stream(spark, folder), f"{work}/valid", f"{work}/rejected",
                                         f"{work}/checkpoint_split"))
     await_finished(S.start_record_stream(S.valid_records(spark, f"{work}/valid"), f"{work}/profiles",
-                                         f"{work}/checkpoint_profiles", store=store(spark, folder)))
+                                         f"{work}/checkpoint_profiles", store=stored))
 
 
 def consumer_profile_upsert(spark, folder):
     """The profile table after the consumer has read the whole topic."""
     work = new_work_dir(spark, "consumer_profile_upsert")
-    _consume(spark, folder, work)
+    _consume(spark, folder, work, store(spark, folder))
     return S.read_profiles(spark, f"{work}/profiles")
 
 
