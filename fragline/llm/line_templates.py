@@ -37,20 +37,21 @@ def parsed(documents: DataFrame) -> DataFrame:
 def template_lines(documents: DataFrame, least_documents: int) -> DataFrame:
     """``(doc_id, line)``: the hashes of the lines whose template is in that many documents.
 
-    At least half of a template's fields must be constant.
+    At least half of a template's fields must be constant.  The joined tables grow with the
+    documents, so they are shuffled at every size and never broadcast.
     """
     lines = stored(parsed(documents), "lines")
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf")
+    busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf").hint("merge")
     fields = stored(lines.join(busy, "leaf").select(
         "doc_id", "line", "leaf", F.size("fields").alias("size"), F.explode("fields").alias("field")), "fields")
     constant = fields.groupBy("leaf", "field").agg(F.count("*").alias("n")).where(
-        F.col("n") >= least_documents).select("leaf", "field")
+        F.col("n") >= least_documents).select("leaf", "field").hint("merge")
     template = F.sum(F.hash("leaf", "field").cast("long")).alias("template")
     lines = fields.join(constant, ["leaf", "field"]).groupBy("doc_id", "line", "leaf").agg(
         template, F.count("*").alias("constant"), F.max("size").alias("size")).where("2 * constant >= size")
     lines = stored(lines.select("doc_id", "line", "leaf", "template"), "templates")
     recurring = lines.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    return lines.join(recurring.select("leaf", "template"), ["leaf", "template"]).select("doc_id", "line")
+    return lines.join(recurring.select("leaf", "template").hint("merge"), ["leaf", "template"]).select("doc_id", "line")
 
 
 def without_boilerplate(documents: DataFrame, least_documents: int = 10) -> DataFrame:
@@ -60,7 +61,7 @@ def without_boilerplate(documents: DataFrame, least_documents: int = 10) -> Data
     those that repeat an id are taken for copies of one document.
     """
     gone = template_lines(documents, least_documents).groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_set("line").alias("gone"))
+        F.collect_set("line").alias("gone")).hint("merge")
     rows = documents.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("of"), "left")
     lines = F.split("text", "\n")
     left = F.when(F.col("gone").isNull(), lines).otherwise(
