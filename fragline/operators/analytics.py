@@ -39,21 +39,26 @@ def positive_kd(df: DataFrame, columns=("player", "kd_ratio", "kills", "deaths",
 
 
 def kpi_summary(df: DataFrame) -> DataFrame:
-    """Total rows, mean and top K/D, mean headshot %, and rows with K/D above one, in one pass.
+    """The headline KPIs of a profile table in one row, in one pass."""
+    return df.agg(*kpi_columns(df.columns))
 
-    Means are the exact means of the non-NaN values (not rounded).  A KPI
-    whose column is missing is 0.
+
+def kpi_columns(available) -> list[Column]:
+    """Aggregates: total rows, mean and top K/D, mean headshot %, and rows with K/D above one.
+
+    Means are the exact means of the non-NaN values (not rounded).  A KPI whose column is
+    not ``available`` is 0.
     """
-    has_kd = "kd_ratio" in df.columns
-    has_hs = "headshot_percentage" in df.columns
+    has_kd = "kd_ratio" in available
+    has_hs = "headshot_percentage" in available
     kd = nan_to_null(F.col("kd_ratio")) if has_kd else None
     hs = nan_to_null(F.col("headshot_percentage")) if has_hs else None
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("total_players"),
         (exact_mean(kd) if has_kd else F.lit(0.0)).alias("avg_kd"),
         (exact_mean(hs) if has_hs else F.lit(0.0)).alias("avg_headshot"),
         (F.max(kd) if has_kd else F.lit(0.0)).alias("top_kd"),
-        (F.count_if(kd > 1.0) if has_kd else F.lit(0)).cast("bigint").alias("positive_kd_count"))
+        (F.count_if(kd > 1.0) if has_kd else F.lit(0)).cast("bigint").alias("positive_kd_count")]
 
 
 def kd_histogram(df: DataFrame, bins: int = 30, column: str = "kd_ratio") -> DataFrame:
@@ -254,3 +259,26 @@ def metric_correlations(df: DataFrame, metrics=GUARDED_METRICS) -> DataFrame:
 
     pairs = F.array(*(pair(a, b) for a, b in combinations(metrics, 2)))
     return df.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+
+
+RANKED_METRICS = {"kd_ratio": "kd_rank", "headshot_percentage": "headshot_rank", "impact_score": "impact_rank"}
+
+
+def tier_standings(df: DataFrame) -> DataFrame:
+    """Each player's rank within their tier by K/D, headshot percentage and impact.
+
+    Tiers are compared in lower case without surrounding white space; players without one are
+    left out.  Equal values share a rank; NULL and NaN have none.  Ranks are counted over the
+    distinct values of a tier.  The metrics have two decimals, so these stay few where a tier
+    holds a third of all players.
+    """
+    tier = F.lower(F.regexp_replace("tier", r"(?U)^\s+|\s+$", ""))
+    rows = df.select("player", tier.alias("tier"), *RANKED_METRICS).where("tier <> ''")
+    out = rows.join(rows.groupBy("tier").agg(F.count("*").alias("tier_players")), "tier")
+    for metric, rank in RANKED_METRICS.items():
+        values = rows.select(F.col("tier").alias("of"), nan_to_null(F.col(metric)).alias("value")).where("value IS NOT NULL")
+        down = Window.partitionBy("of").orderBy(F.desc("value"))
+        ranks = values.groupBy("of", "value").agg(F.count("*").alias("n")).select(
+            "of", "value", (F.sum("n").over(down) - F.col("n") + 1).alias(rank))
+        out = out.join(ranks, (F.col("tier") == F.col("of")) & (F.col(metric) == F.col("value")), "left").drop("of", "value")
+    return out.select("player", "tier", "tier_players", *[c for pair in RANKED_METRICS.items() for c in pair])

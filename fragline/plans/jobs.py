@@ -18,6 +18,7 @@ from fragline.functions.text import float_text
 from fragline.operators import analytics as A
 from fragline.operators import audits as AU
 from fragline.operators import encode as E
+from fragline.operators import history as H
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
@@ -252,6 +253,26 @@ def current_tier_comparison(spark, folder):
     return A.tier_comparison(current_profiles(spark, folder))
 
 
+def tier_standings(spark, folder):
+    """Every player's rank within their tier, over the profile table the consumer leaves."""
+    return A.tier_standings(consumer_profile_upsert(spark, folder))
+
+
+def kpi_history(spark, folder):
+    """The headline KPIs day by day, over the profile table as it stood each evening."""
+    records = R.message_records(H.dated(messages(spark, folder)), order="place", rounded=False)
+    path = new_work_dir(spark, "kpi_history") + "/changes"
+    H.metric_changes(records).write.parquet(path)
+    return H.kpi_history(spark.read.parquet(path), store(spark, folder))
+
+
+def match_history(spark, folder):
+    """What each player added per day, written to a match history table."""
+    path = new_work_dir(spark, "match_history") + "/history"
+    H.match_history(messages(spark, folder), store(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- per-message metrics ------------------------------------------------------------
 
 def _valid_records(spark, folder):
