@@ -14,6 +14,8 @@ from fragline.llm.storage import stored
 #: Shorter lines, in tokens, have no template.
 LEAST_TOKENS = 5
 LEADING, FIELDS = 2, 8
+#: Rows with a key that more than one in so many rows have are joined without a shuffle.
+HOT = 10_000
 
 
 def parsed(documents: DataFrame) -> DataFrame:
@@ -34,24 +36,33 @@ def parsed(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", F.xxhash64(n, lead).alias("leaf"), F.array_compact(fields).alias("fields"))
 
 
+def with_frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The ``rows`` whose ``keys`` at least ``least`` of them have; ``rows`` is a stored table.
+
+    A key with more than one in ``HOT`` of all rows is sent to every task, and its rows stay
+    where they are.  There are fewer than ``HOT`` such keys.  All others meet by a shuffle.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    is_hot = F.col("n") > rows.count() / HOT
+    hot = F.broadcast(counts.where(is_hot).select(*keys))
+    others = counts.where(~is_hot).select(*keys).hint("merge")
+    return rows.join(hot, keys, "left_semi").union(
+        rows.join(hot, keys, "left_anti").join(others, keys, "left_semi").select(rows.columns))
+
+
 def template_lines(documents: DataFrame, least_documents: int) -> DataFrame:
     """``(doc_id, line)``: the hashes of the lines whose template is in that many documents.
 
-    At least half of a template's fields must be constant.  The joined tables grow with the
-    documents, so they are shuffled at every size and never broadcast.
+    At least half of a template's fields must be constant.
     """
-    lines = stored(parsed(documents), "lines")
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf").hint("merge")
-    fields = stored(lines.join(busy, "leaf").select(
+    busy = with_frequent(stored(parsed(documents), "lines"), ["leaf"], least_documents)
+    fields = stored(busy.select(
         "doc_id", "line", "leaf", F.size("fields").alias("size"), F.explode("fields").alias("field")), "fields")
-    constant = fields.groupBy("leaf", "field").agg(F.count("*").alias("n")).where(
-        F.col("n") >= least_documents).select("leaf", "field").hint("merge")
     template = F.sum(F.hash("leaf", "field").cast("long")).alias("template")
-    lines = fields.join(constant, ["leaf", "field"]).groupBy("doc_id", "line", "leaf").agg(
+    lines = with_frequent(fields, ["leaf", "field"], least_documents).groupBy("doc_id", "line", "leaf").agg(
         template, F.count("*").alias("constant"), F.max("size").alias("size")).where("2 * constant >= size")
     lines = stored(lines.select("doc_id", "line", "leaf", "template"), "templates")
-    recurring = lines.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    return lines.join(recurring.select("leaf", "template").hint("merge"), ["leaf", "template"]).select("doc_id", "line")
+    return with_frequent(lines, ["leaf", "template"], least_documents).select("doc_id", "line")
 
 
 def without_boilerplate(documents: DataFrame, least_documents: int = 10) -> DataFrame:
