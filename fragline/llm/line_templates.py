@@ -1,10 +1,11 @@
 """Line dedup: boilerplate lines are found by their template and dropped everywhere.
 
 A line goes down a tree of fixed depth, as a log parser would send it: first by its number
-of tokens, then by its leading tokens.  In the leaf its tokens form a fixed number of
-fields.  A field that recurs in the leaf is constant; the others vary, like a name or a
-date.  The leaf and the constant fields make up the template.  Lines of a template that
-many documents have are dropped.
+of tokens, then by its leading tokens.  In the leaf it is known by those of its tokens that
+are most common there, each at its position.  They make up the template; the others vary,
+like a name or a date.  However often a name recurs, the words around it recur more often,
+so a template stays whole as the corpus grows.  Lines of a template that many documents
+have are dropped.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -13,56 +14,62 @@ from fragline.llm.storage import stored
 
 #: Shorter lines, in tokens, have no template.
 LEAST_TOKENS = 5
-LEADING, FIELDS = 2, 8
+LEADING = 2
 #: Rows with a key that more than one in so many rows have are joined without a shuffle.
 HOT = 10_000
 
 
 def parsed(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, leaf, fields)`` for each distinct line of a document, by hashes."""
+    """``(doc_id, line, leaf, tokens)`` for each distinct line of a document, by hashes."""
     lines = documents.where("doc_id IS NOT NULL").select(
         "doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
     tokens = F.filter(F.split("text", r"\s+"), lambda t: t != "")
     lines = lines.select("doc_id", F.xxhash64("text").alias("line"), tokens.alias("tokens")).where(
         F.size("tokens") >= LEAST_TOKENS)
-    n = F.size("tokens")
     lead = F.transform(F.slice("tokens", 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
+    return lines.select("doc_id", "line", F.xxhash64(F.size("tokens"), lead).alias("leaf"),
+                        F.transform("tokens", lambda t: F.hash(t)).alias("tokens"))
 
-    def field(k):
-        start = F.floor(k * n / FIELDS).cast("int")
-        return F.slice("tokens", start + 1, F.floor((k + 1) * n / FIELDS).cast("int") - start)
 
-    fields = F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)), lambda k: F.when(F.size(field(k)) > 0, F.hash(k, field(k))))
-    return lines.select("doc_id", "line", F.xxhash64(n, lead).alias("leaf"), F.array_compact(fields).alias("fields"))
+def joined(rows: DataFrame, table: DataFrame, key: list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has each key once and says in ``n`` how many rows have it.
 
+    A key with more than one in ``HOT`` of all ``total`` rows is sent to every task, and its
+    rows stay where they are.  There are fewer than ``HOT`` such keys.  All others meet by a
+    shuffle.
+    """
+    is_hot = F.col("n") > total / HOT
+    hot, others = F.broadcast(table.where(is_hot).drop("n")), table.where(~is_hot).drop("n").hint("merge")
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(others, key))
 
-def with_frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The ``rows`` whose ``keys`` at least ``least`` of them have; ``rows`` is a stored table.
 
-    A key with more than one in ``HOT`` of all rows is sent to every task, and its rows stay
-    where they are.  There are fewer than ``HOT`` such keys.  All others meet by a shuffle.
-    """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    is_hot = F.col("n") > rows.count() / HOT
-    hot = F.broadcast(counts.where(is_hot).select(*keys))
-    others = counts.where(~is_hot).select(*keys).hint("merge")
-    return rows.join(hot, keys, "left_semi").union(
-        rows.join(hot, keys, "left_anti").join(others, keys, "left_semi").select(rows.columns))
+def shared(rows: DataFrame, key: str, least_documents: int) -> DataFrame:
+    """``(key, n)``: the keys that so many rows have, and how many."""
+    return rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
 
 
-def template_lines(documents: DataFrame, least_documents: int) -> DataFrame:
-    """``(doc_id, line)``: the hashes of the lines whose template is in that many documents.
+def line_templates(lines: DataFrame) -> DataFrame:
+    """``(line, template, n)`` for ``lines`` as from ``parsed``; ``n`` is how many of them are this line."""
+    distinct = lines.groupBy("line", "leaf", "tokens").agg(F.count("*").alias("copies"))
+    tokens = stored(distinct.select(
+        "line", "leaf", "copies", F.ceil(F.size("tokens") / 2).cast("int").alias("needed"), F.posexplode("tokens").alias("at", "token")), "tokens")
+    key = ["leaf", "at", "token"]
+    common = tokens.groupBy(*key).agg(F.sum("copies").alias("common"), F.count("*").alias("n"))
+    ranked = joined(tokens, common, key, tokens.count()).groupBy("line", "leaf", "copies", "needed").agg(
+        F.sort_array(F.collect_list(F.struct(-F.col("common"), "at", "token"))).alias("ranked"))
+    return ranked.select("line", F.xxhash64("leaf", F.slice("ranked", 1, F.col("needed"))).alias("template"),
+                         F.col("copies").alias("n"))
 
-    At least half of a template's fields must be constant.
-    """
-    busy = with_frequent(stored(parsed(documents), "lines"), ["leaf"], least_documents)
-    fields = stored(busy.select(
-        "doc_id", "line", "leaf", F.size("fields").alias("size"), F.explode("fields").alias("field")), "fields")
-    template = F.sum(F.hash("leaf", "field").cast("long")).alias("template")
-    lines = with_frequent(fields, ["leaf", "field"], least_documents).groupBy("doc_id", "line", "leaf").agg(
-        template, F.count("*").alias("constant"), F.max("size").alias("size")).where("2 * constant >= size")
-    lines = stored(lines.select("doc_id", "line", "leaf", "template"), "templates")
-    return with_frequent(lines, ["leaf", "template"], least_documents).select("doc_id", "line")
+
+def template_lines(documents: DataFrame, least_documents: int) -> DataFrame:
+    """``(doc_id, line)``: the hashes of the lines whose template is in that many documents."""
+    rows = parsed(documents)
+    lines = stored(rows.drop("tokens"), "lines")
+    total = lines.count()
+    busy = joined(rows.drop("doc_id"), stored(shared(lines, "leaf", least_documents), "leaves"), ["leaf"], total)
+    templates = stored(line_templates(busy), "templates")
+    lines = stored(joined(lines.drop("leaf"), templates, ["line"], total), "template_lines")
+    return joined(lines, shared(lines, "template", least_documents), ["template"], lines.count()).select("doc_id", "line")
 
 
 def without_boilerplate(documents: DataFrame, least_documents: int = 10) -> DataFrame:
