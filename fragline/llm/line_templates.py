@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from fragline.llm.storage import stored
 
-#: Shorter lines, in tokens, have no template.
+#: Shorter lines, in tokens, match in all their tokens, others in half of them.
 LEAST_TOKENS = 5
 LEADING = 2
 #: Rows with a key that more than one in so many rows have are joined without a shuffle.
@@ -24,8 +24,7 @@ def parsed(documents: DataFrame) -> DataFrame:
     lines = documents.where("doc_id IS NOT NULL").select(
         "doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
     tokens = F.filter(F.split("text", r"\s+"), lambda t: t != "")
-    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), tokens.alias("tokens")).where(
-        F.size("tokens") >= LEAST_TOKENS)
+    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), tokens.alias("tokens")).where(F.size("tokens") > 0)
     lead = F.transform(F.slice("tokens", 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
     return lines.select("doc_id", "line", F.xxhash64(F.size("tokens"), lead).alias("leaf"),
                         F.transform("tokens", lambda t: F.hash(t)).alias("tokens"))
@@ -50,9 +49,11 @@ def shared(rows: DataFrame, key: str, least_documents: int) -> DataFrame:
 
 def line_templates(lines: DataFrame) -> DataFrame:
     """``(line, template, n)`` for ``lines`` as from ``parsed``; ``n`` is how many of them are this line."""
+    size = F.size("tokens")
     distinct = lines.groupBy("line", "leaf", "tokens").agg(F.count("*").alias("copies"))
     tokens = stored(distinct.select(
-        "line", "leaf", "copies", F.ceil(F.size("tokens") / 2).cast("int").alias("needed"), F.posexplode("tokens").alias("at", "token")), "tokens")
+        "line", "leaf", "copies", F.when(size < LEAST_TOKENS, size).otherwise(F.ceil(size / 2)).cast("int").alias("needed"),
+        F.posexplode("tokens").alias("at", "token")), "tokens")
     key = ["leaf", "at", "token"]
     common = tokens.groupBy(*key).agg(F.sum("copies").alias("common"), F.count("*").alias("n"))
     ranked = joined(tokens, common, key, tokens.count()).groupBy("line", "leaf", "copies", "needed").agg(
