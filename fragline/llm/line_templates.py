@@ -43,8 +43,9 @@ def joined(rows: DataFrame, table: DataFrame, key: list[str], total: int) -> Dat
 
 
 def shared(rows: DataFrame, key: str, least_documents: int) -> DataFrame:
-    """``(key, n)``: the keys that so many rows have, and how many."""
-    return rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    """``(key, n)``: the keys that so many documents have, and in how many rows."""
+    return rows.groupBy(key, "doc_id").agg(F.count("*").alias("n")).groupBy(key).agg(
+        F.sum("n").alias("n"), F.count("*").alias("documents")).where(F.col("documents") >= least_documents).drop("documents")
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
