@@ -135,13 +135,16 @@ def mean_ratio(ratios: dict[str, float]):
     return F.arrow_udf(run, "double")
 
 
-def best_cut(toxic: np.ndarray, ratio: np.ndarray) -> float:
-    """The ratio that parts the classes with the best F1 measure, midway between two texts."""
+def best_cut(toxic: np.ndarray, ratio: np.ndarray, weight: np.ndarray) -> float:
+    """The ratio that parts the classes with the best F1 measure, midway between two texts.
+
+    A text counts ``weight`` times, for those of its class that it stands for.
+    """
     if not toxic.any() or toxic.all():
         return math.inf if not toxic.any() else -math.inf
     order = np.argsort(-ratio)
-    ratio, hits = ratio[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(ratio) + 1) + toxic.sum())
+    ratio, weight, hits = ratio[order], weight[order], np.cumsum((toxic * weight)[order])
+    f1 = 2 * hits / (np.cumsum(weight) + hits[-1])
     f1[:-1][ratio[:-1] == ratio[1:]] = 0
     k = int(f1.argmax())
     return float(ratio[k] + ratio[min(k + 1, len(ratio) - 1)]) / 2
@@ -161,7 +164,9 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, threshold: float = 0
     found = log_ratios(class_counts(labelled), stored(shared_counts(documents), "spellings"))
     evidence = mean_ratio({r["spelling"]: r["ratio"] for r in found.toLocalIterator()})
     known = labelled.select("toxic", evidence("text").alias("ratio")).toPandas()
-    cut = best_cut(known["toxic"].to_numpy(), known["ratio"].to_numpy())
+    toxic = known["toxic"].to_numpy()
+    stands_for = {r["toxic"]: max(1.0, r["count"] / MOST_LABELLED) for r in some.groupBy("toxic").count().collect()}
+    cut = best_cut(toxic, known["ratio"].to_numpy(), np.array([stands_for[c] for c in toxic]))
     if math.isinf(cut):
         return F.lit(0.0)
     width = max(abs(cut), 1e-3) / 4
