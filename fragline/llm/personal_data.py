@@ -2,8 +2,9 @@
 
 Four kinds have a form that a pattern can state.  They seed a bootstrap: the two words
 before a seed make a context, and a context that introduces many different seeds of one
-kind, and little else, is trusted.  What looks like an identifier after a trusted context
-is one too, and lends trust to the other contexts that it is found in.
+kind, and few of others, is trusted.  What looks like an identifier after a trusted context
+is one too, and lends trust to the other contexts that it is found in, until no more are
+found.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -22,8 +23,9 @@ FORMS = {
 #: Anything with six digits or an at sign, up to the next white space, may be an identifier.
 LOOSE = r"(?<![^ \t-\r])(?=[^ \t-\r@]*+@|(?:[^ \t-\r0-9]*+[0-9]){6})[^ \t-\r]++"
 BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: A context is trusted with so many different identifiers and such a share of one kind.
-LEAST_SEEDS, LEAST_TRUST, ROUNDS = 5, 0.8, 3
+#: A context is trusted with so many different identifiers of one kind, and such a share of
+#: those known.
+LEAST_SEEDS, LEAST_TRUST = 5, 0.8
 
 
 def _digits(found: Column) -> Column:
@@ -84,16 +86,17 @@ def discovered(matches: DataFrame) -> DataFrame:
     free = stored(free.select("row", "doc_id", "kind", "start", "end", "before", "found"), "identifiers")
     pairs = stored(free.where("before <> ''").select("before", "found", "kind").distinct(), "contexts")
     learned = pairs.where("kind <> 'loose'").select("found", "kind").distinct()
-    seeds = learned
-    for _ in range(ROUNDS):
-        scored = pairs.select("before", "found").distinct().join(learned.toDF("found", "as"), "found", "left")
-        all_found = scored.groupBy("before").agg(F.count_distinct("found").alias("all"))
-        trusted = scored.where("as IS NOT NULL").groupBy("before", "as").agg(F.count_distinct("found").alias("n")).join(
-            all_found, "before").where((F.col("n") >= LEAST_SEEDS) & (F.col("n") >= LEAST_TRUST * F.col("all")))
+    while True:
+        known = pairs.select("before", "found").distinct().join(learned.toDF("found", "as"), "found")
+        all_known = known.groupBy("before").agg(F.count_distinct("found").alias("all"))
+        trusted = known.groupBy("before", "as").agg(F.count_distinct("found").alias("n")).join(
+            all_known, "before").where((F.col("n") >= LEAST_SEEDS) & (F.col("n") >= LEAST_TRUST * F.col("all")))
         # Of an identifier's contexts, the one that most identifiers speak for names its kind.
-        new = pairs.where("kind = 'loose'").join(trusted, "before").groupBy("found").agg(
-            F.max_by("as", F.struct("n", "as")).alias("kind"))
-        learned = stored(seeds.union(new.join(seeds, "found", "left_anti")), "learned")
+        new = stored(pairs.where("kind = 'loose'").join(trusted, "before").groupBy("found").agg(
+            F.max_by("as", F.struct("n", "as")).alias("kind")).join(learned, "found", "left_anti"), "new")
+        if new.isEmpty():
+            break
+        learned = stored(learned.union(new), "learned")
     return free.where("kind = 'loose'").drop("kind").join(learned, "found").select("row", "doc_id", "kind", "start", "end")
 
 

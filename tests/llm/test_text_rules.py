@@ -61,6 +61,15 @@ def test_identifiers_without_a_stated_form_are_found_by_context(documents_of):
     assert found[20]["spans"] == [] and found[21]["found"] == [] and found[22]["found"] == []
 
 
+def test_identifiers_are_found_along_a_chain_of_contexts(documents_of):
+    # Addresses made up for the test: each context shares five of them with the next.
+    texts = [f"please write to user{k}@mail.example soon" for k in range(5)]
+    texts += [f"please write to user{k}@intranet soon" for k in range(5)]
+    texts += [f"link{c} via user{5 * c + k}@intranet soon" for c in range(6) for k in range(10)]
+    found = by_id(personal_data.personal_data(documents_of(enumerate(texts))))
+    assert all([s["kind"] for s in row["found"]] == ["email"] for row in found.values())
+
+
 def test_identifier_digest(spark, small):
     texts = stored_documents(spark, small)
     for doc, row in by_id(jobs.identifiers(spark, small)).items():
