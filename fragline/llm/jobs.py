@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fragline.llm import (decontamination, line_templates, mixing, personal_data, repeated_passages, repetition,
-                          sharding, simhash, toxicity)
+                          sharding, simhash, token_alignment, toxicity)
 from fragline.sources.tables import read_table
 
 
@@ -85,3 +85,8 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template many documents share."""
     return line_templates.without_boilerplate(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up on every document."""
+    return token_alignment.alignment(read_table(spark, folder, "documents"))

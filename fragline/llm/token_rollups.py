@@ -6,39 +6,30 @@ is summed and written to a folder of its own.  A batch that is committed again,
 failure or by a retry, replaces itself.
 """
 
-import base64
 import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fragline.llm import byte_bpe
 from fragline.streaming.sinks import BatchTable
 
-#: How the tokenizers of the rank files part a text before they merge bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary in a file of base64 tokens and ranks."""
-    lines = (line.split() for line in open(path, "rb"))
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
-
-
 def with_token_counts(documents: DataFrame, tokenizer: str, folder: str | None = None) -> DataFrame:
     """``(doc_id, source, lang, tokenizer, tokens)`` of every document; a null text has none.
 
     ``tokenizer`` names a ``.tiktoken`` file in ``folder``, by default ``TOKENIZER_DIR``.
     """
-    ranks = read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"))
+    ranks = byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"))
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding(tokenizer, pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encode = byte_bpe.encoder(shared.value)
         for batch in texts:
-            yield pa.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in batch], pa.int64())
+            yield pa.array([len(encode(t.as_py() or "")) for t in batch], pa.int64())
 
     tokens = F.arrow_udf(count, "long")("text")
     return documents.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), tokens.alias("tokens"))
