@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fragline.llm import (decontamination, line_templates, mixing, personal_data, repeated_passages, repetition,
+from fragline.llm import (decontamination, languages, line_templates, mixing, personal_data, repeated_passages, repetition,
                           sharding, simhash, token_alignment, toxicity)
 from fragline.sources.tables import read_table
 
@@ -90,3 +90,11 @@ def boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers line up on every document."""
     return token_alignment.alignment(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them; the others test the result."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return languages.with_language(documents, documents.where(~apart)).select(
+        "doc_id", apart.alias("held_out"), "lang_pred", "score", "accepted")
