@@ -1,77 +1,55 @@
 """Line dedup: boilerplate lines are found by their template and dropped everywhere.
 
 A line goes down a tree of fixed depth, as a log parser would send it: first by its number
-of tokens, then by its leading tokens.  In the leaf it is known by those of its tokens that
-are most common there, each at its position.  They make up the template; the others vary,
-like a name or a date.  However often a name recurs, the words around it recur more often,
-so a template stays whole as the corpus grows.  Lines of a template that many documents
-have are dropped.
+of tokens, then by its leading tokens.  In the leaf, lines that agree in all other tokens
+have one template.  What looks like a field does not count on the way: numbers, such as in
+dates and times, and beside them capitalised words, such as names.  Without a number a line
+is prose, where capitals begin nouns as well.  So ordinary sentences differ however many
+words they share.  Lines of a template that many documents have are dropped.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from fragline.llm.skew import joined
 from fragline.llm.storage import stored
 
-#: Shorter lines, in tokens, match in all their tokens, others in half of them.
+#: Shorter lines, in tokens, have no fields, and in others at most half of the tokens are nothing else.
 LEAST_TOKENS = 5
 LEADING = 2
-#: Rows with a key that more than one in so many rows have are joined without a shuffle.
-HOT = 10_000
+NUMBER, NAME = "#", "*"
 
 
-def parsed(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, leaf, tokens)`` for each distinct line of a document, by hashes."""
-    lines = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-    tokens = F.filter(F.split("text", r"\s+"), lambda t: t != "")
-    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), tokens.alias("tokens")).where(F.size("tokens") > 0)
-    lead = F.transform(F.slice("tokens", 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))
-    return lines.select("doc_id", "line", F.xxhash64(F.size("tokens"), lead).alias("leaf"),
-                        F.transform("tokens", lambda t: F.hash(t)).alias("tokens"))
+def template(tokens: Column) -> Column:
+    """A hash of the way down the tree that a line of such ``tokens`` takes."""
+    size = F.size(tokens)
 
+    def without_fields(token: Column, at: Column) -> Column:
+        return F.when((at > 0) & token.rlike(r"^\p{Lu}"), NAME).otherwise(F.regexp_replace(token, "[0-9]+", NUMBER))
 
-def joined(rows: DataFrame, table: DataFrame, key: list[str], total: int) -> DataFrame:
-    """``rows`` with the columns of ``table``, which has each key once and says in ``n`` how many rows have it.
-
-    A key with more than one in ``HOT`` of all ``total`` rows is sent to every task, and its
-    rows stay where they are.  There are fewer than ``HOT`` such keys.  All others meet by a
-    shuffle.
-    """
-    is_hot = F.col("n") > total / HOT
-    hot, others = F.broadcast(table.where(is_hot).drop("n")), table.where(~is_hot).drop("n").hint("merge")
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(others, key))
+    def way(steps: Column) -> Column:
+        return F.xxhash64(size, F.slice(steps, 1, LEADING), F.slice(steps, LEADING + 1, size))
 
+    known = F.transform(tokens, without_fields)
+    fields = F.size(F.filter(known, lambda t: (t == NAME) | t.contains(NUMBER) & ~t.rlike(r"\p{L}")))
+    has_fields = (size >= LEAST_TOKENS) & F.exists(tokens, lambda t: t.rlike("[0-9]"))
+    return F.when(has_fields & (2 * fields <= size), way(known)).otherwise(way(tokens))
 
-def shared(rows: DataFrame, key: str, least_documents: int) -> DataFrame:
-    """``(key, n)``: the keys that so many documents have, and in how many rows."""
-    return rows.groupBy(key, "doc_id").agg(F.count("*").alias("n")).groupBy(key).agg(
-        F.sum("n").alias("n"), F.count("*").alias("documents")).where(F.col("documents") >= least_documents).drop("documents")
 
-
-def line_templates(lines: DataFrame) -> DataFrame:
-    """``(line, template, n)`` for ``lines`` as from ``parsed``; ``n`` is how many of them are this line."""
-    size = F.size("tokens")
-    distinct = lines.groupBy("line", "leaf", "tokens").agg(F.count("*").alias("copies"))
-    tokens = stored(distinct.select(
-        "line", "leaf", "copies", F.when(size < LEAST_TOKENS, size).otherwise(F.ceil(size / 2)).cast("int").alias("needed"),
-        F.posexplode("tokens").alias("at", "token")), "tokens")
-    key = ["leaf", "at", "token"]
-    common = tokens.groupBy(*key).agg(F.sum("copies").alias("common"), F.count("*").alias("n"))
-    ranked = joined(tokens, common, key, tokens.count()).groupBy("line", "leaf", "copies", "needed").agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("common"), "at", "token"))).alias("ranked"))
-    return ranked.select("line", F.xxhash64("leaf", F.slice("ranked", 1, F.col("needed"))).alias("template"),
-                         F.col("copies").alias("n"))
+def parsed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line, template)`` for each distinct line of a document that has a token, by hashes."""
+    lines = documents.where("doc_id IS NOT NULL").select(
+        "doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
+    lines = lines.select("doc_id", F.xxhash64("text").alias("line"),
+                         F.filter(F.split("text", r"\s+"), lambda t: t != "").alias("tokens"))
+    return lines.where(F.size("tokens") > 0).select("doc_id", "line", template(F.col("tokens")).alias("template"))
 
 
 def template_lines(documents: DataFrame, least_documents: int) -> DataFrame:
     """``(doc_id, line)``: the hashes of the lines whose template is in that many documents."""
-    rows = parsed(documents)
-    lines = stored(rows.drop("tokens"), "lines")
-    total = lines.count()
-    busy = joined(rows.drop("doc_id"), stored(shared(lines, "leaf", least_documents), "leaves"), ["leaf"], total)
-    templates = stored(line_templates(busy), "templates")
-    lines = stored(joined(lines.drop("leaf"), templates, ["line"], total), "template_lines")
-    return joined(lines, shared(lines, "template", least_documents), ["template"], lines.count()).select("doc_id", "line")
+    lines = stored(parsed(documents), "lines")
+    shared = lines.groupBy("template", "doc_id").agg(F.count("*").alias("n")).groupBy("template").agg(
+        F.sum("n").alias("n"), F.count("*").alias("documents")).where(F.col("documents") >= least_documents).drop("documents")
+    return joined(lines, stored(shared, "templates"), ["template"], lines.count()).select("doc_id", "line")
 
 
 def without_boilerplate(documents: DataFrame, least_documents: int = 10) -> DataFrame:
