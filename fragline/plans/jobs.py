@@ -22,6 +22,7 @@ from fragline.operators import history as H
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
+from fragline.operators import versions as V
 from fragline.operators.metrics import kd_ratio_guarded
 from fragline.operators.reconciliation import export_differences
 from fragline.operators.stamps import stamp_ingest, stamp_processing
@@ -92,6 +93,13 @@ def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.apply_updates(store(spark, folder), updates)
 
 
+def player_alias_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile table with one profile per player instead of one per spelling of the name."""
+    from fragline.operators.names import merge_aliases
+    changes = V.message_changes(R.message_records(messages(spark, folder), rounded=False))
+    return merge_aliases(changes.unionByName(V.stored_changes(store(spark, folder))))
+
+
 def csv_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles built from the CSV exports alone, rows merged in export order."""
     rows = CSV.validated_rows(stat_lines(spark, folder))
@@ -468,25 +476,19 @@ def stream_profiles(spark, folder):
     return S.read_profiles(spark, f"{work}/profiles")
 
 
-def _consume(spark, folder, work, stored=None):
-    """The consumer: part the messages, and upsert the valid ones onto the stored profiles, if any."""
-    await_finished(S.start_split_stream(message_stream(spark, folder), f"{work}/valid", f"{work}/rejected",
-                                        f"{work}/checkpoint_split"))
-    await_finished(S.start_record_stream(S.valid_records(spark, f"{work}/valid"), f"{work}/profiles",
-                                         f"{work}/checkpoint_profiles", store=stored))
-
-
 def consumer_profile_upsert(spark, folder):
-    """The profile table after the consumer has read the whole topic."""
+    """The profile table after the consumer has read the whole topic; rejected messages go to a table of their own."""
     work = new_work_dir(spark, "consumer_profile_upsert")
-    _consume(spark, folder, work, store(spark, folder))
+    await_finished(S.start_profile_stream(message_stream(spark, folder), f"{work}/profiles", f"{work}/checkpoint",
+                                          store=store(spark, folder), rejected_path=f"{work}/rejected"))
     return S.read_profiles(spark, f"{work}/profiles")
 
 
 def message_quarantine(spark, folder):
     """The messages that the consumer rejected while it built profiles from the others."""
     work = new_work_dir(spark, "message_quarantine")
-    _consume(spark, folder, work)
+    await_finished(S.start_profile_stream(message_stream(spark, folder), f"{work}/profiles", f"{work}/checkpoint",
+                                          rejected_path=f"{work}/rejected"))
     return S.read_once_per_message(spark, f"{work}/rejected", list(MESSAGE_ID) + ["reason", "value"],
                                    S.REJECTED_SCHEMA)
 

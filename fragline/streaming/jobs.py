@@ -4,13 +4,10 @@ All jobs read a stream with the Kafka source columns (see
 ``sources.topic.read_topic_stream``), keep their progress in a checkpoint,
 and write each micro-batch from the executors into a ``BatchTable``.
 
-* ``start_profile_stream`` keeps the field-merged profiles current.  Its
-  state is the merge aggregate of ``operators.profiles.merge_rows`` (one row
-  per player plus one per unknown member name; no expiry).  In update mode
-  each micro-batch emits exactly the groups it changed, with their full
-  current values, and applies them to a ``ProfileTable``.  Arrival order, batch
-  boundaries, duplicate deliveries and replays do not matter because every
-  field is a ``max_by`` on message order.
+* ``start_profile_stream`` keeps the field-merged profiles current, and the rejected messages
+  apart.  It has no state of its own: each micro-batch is decoded once, reduced to one change per
+  player, and applied to a ``ProfileTable``.  Arrival order, batch boundaries, duplicate
+  deliveries and replays do not matter because every field keeps its place in message order.
 * ``start_split_stream`` parts valid messages, which it passes on as records,
   from rejected ones, which it writes with a reason.
 * ``start_enrich_stream`` appends each message's fourteen-column enriched
@@ -24,17 +21,20 @@ those that arrive in different batches, so no unbounded de-duplication
 state is kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
+from fragline.operators import versions as V
 from fragline.operators.metrics import with_zero_safe_metrics
 from fragline.schemas import ENRICHED_COLUMNS, MESSAGE_ID
+from fragline.sources.tables import spread
+from fragline.streaming.offset_ranges import OffsetRanges, next_offsets
 from fragline.streaming.profile_table import ProfileTable
-from fragline.streaming.sinks import AVAILABLE_NOW, BatchTable
+from fragline.streaming.sinks import AVAILABLE_NOW, BatchTable, first_batch
 
 ENRICHED_SCHEMA = T.StructType([T.StructField(c, {
     "player": T.StringType(), "tier": T.StringType(), "processing_time": T.TimestampType()}.get(c, T.DoubleType()))
@@ -55,22 +55,43 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict, name:
 
 # ---- profiles (field-level upsert) --------------------------------------------------
 
-def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict = AVAILABLE_NOW, store: DataFrame = None):
-    """Merge valid messages into per-player state; apply the changed groups to the profile table.
+def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                         store: DataFrame = None, rejected_path: str = None):
+    """Merge the valid messages into the profile table, and write the others to ``rejected_path``.
 
-    The table starts from the stored profiles, if ``store`` is given.
+    The table starts from the stored profiles, if ``store`` is given.  A stream with an empty
+    checkpoint goes on where the table ends: messages before its positions are not read again.
     """
-    return start_record_stream(R.message_records(messages, rounded=False), table_path, checkpoint, trigger, store)
-
-
-def start_record_stream(records: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW, store: DataFrame = None):
-    """``start_profile_stream`` for messages that are decoded already, with unrounded metrics."""
-    table = ProfileTable(table_path)
+    spark, table = messages.sparkSession, ProfileTable(table_path)
     if store is not None:
         table.begin(store)
-    return _start(P.merge_rows(records), table.write, checkpoint, "update", trigger)
+    first = first_batch(spark, checkpoint, table.changes)
+    if first:
+        messages = after_positions(messages, table.reached(spark, first).collect())
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = R.judged_records(spread(batch)).persist()
+        try:
+            if rejected_path:
+                rejected = rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "value")
+                BatchTable(rejected_path).write(M.one_per_message(rejected), first + batch_id)
+            table.write(V.message_changes(rows.where("reason IS NULL")), first + batch_id, next_offsets(rows))
+        finally:
+            rows.unpersist()
+
+    return _start(messages, sink, checkpoint, "append", trigger)
+
+
+def after_positions(messages: DataFrame, positions: list) -> DataFrame:
+    """``messages`` from the ``next`` offset of each ``topic`` and ``partition`` on.
+
+    There is a condition per partition of the topic, each a plain comparison, so that a source
+    of files skips what lies before.
+    """
+    reached = F.lit(False)
+    for p in positions:
+        reached = reached | (F.col("topic") == p["topic"]) & (F.col("partition") == p["partition"]) & (F.col("offset") < p["next"])
+    return messages.where(~reached)
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
@@ -86,7 +107,7 @@ def start_split_stream(messages: DataFrame, valid_path: str, rejected_path: str,
 
     ``rejected_path`` gets topic, partition, offset, reason and value.  The records in
     ``valid_path`` are there at least once: a batch that is retried adds them again, which
-    does not change the profiles merged from them (see ``valid_records``).
+    does not change what is merged from them.
     """
     rejected = BatchTable(rejected_path)
     judged = R.judged_records(messages)
@@ -106,11 +127,6 @@ def start_split_stream(messages: DataFrame, valid_path: str, rejected_path: str,
     return _start(judged, sink, checkpoint, "append", trigger)
 
 
-def valid_records(spark: SparkSession, valid_path: str) -> DataFrame:
-    """The records passed on by ``start_split_stream``, as a stream."""
-    return spark.readStream.schema(spark.read.parquet(valid_path).schema).parquet(valid_path)
-
-
 def read_once_per_message(spark: SparkSession, table_path: str, columns, schema=None) -> DataFrame:
     rows = BatchTable(table_path).read(spark, schema)
     return M.one_per_message(rows).select(*columns)
@@ -131,26 +147,22 @@ def enriched_records(messages: DataFrame, keep_identity: bool = True) -> DataFra
 def start_enrich_stream(messages: DataFrame, table_path: str, checkpoint: str,
                         trigger: dict = AVAILABLE_NOW, log_path: str = None):
     """Append each message's enriched record every trigger; log non-empty batch sizes."""
-    table = BatchTable(table_path)
-    log = BatchTable(log_path) if log_path else None
-    enriched = enriched_records(messages)
+    spark, table = messages.sparkSession, BatchTable(table_path)
+    written, log = OffsetRanges(f"{table_path}/_offsets"), BatchTable(log_path) if log_path else None
+    first = first_batch(spark, checkpoint, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = M.one_per_message(batch).persist()
-        try:
-            # The log counts what the batch brought, delivered before or not.
-            n = rows.count()
-            if n == 0:
-                return
-            table.write_new(rows.drop("seq"), batch_id, MESSAGE_ID)
-            if log is not None:
-                spark = batch.sparkSession
-                log.write(spark.createDataFrame([(int(batch_id), int(n))], "batch bigint, n bigint"),
-                          batch_id)
-        finally:
-            rows.unpersist()
-
-    return _start(enriched, sink, checkpoint, "append", trigger)
+        if batch.isEmpty():
+            return
+        number, brought = first + batch_id, Observation()
+        # The log counts what the batch brought, delivered before or not.
+        rows = M.one_per_message(enriched_records(spread(batch))).observe(brought, F.count(F.lit(1)).alias("n"))
+        table.write(written.new(rows, number).drop("seq"), number)
+        written.add(table.read_batches(spark, [number]), number)
+        if log is not None:
+            log.write(spark.createDataFrame([(number, brought.get["n"])], LOG_SCHEMA), number)
+
+    return _start(messages, sink, checkpoint, "append", trigger)
 
 
 def read_enriched(spark: SparkSession, table_path: str) -> DataFrame:

@@ -47,13 +47,6 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def write_new(self, df: DataFrame, batch_id: int, keys) -> None:
-        """Write the rows whose ``keys`` no other batch has written, so each is there once."""
-        if self.exists(df.sparkSession):
-            rows = self.read(df.sparkSession)
-            df = df.join(rows.where(rows["batch_id"] != batch_id).select(*keys), list(keys), "left_anti")
-        self.write(df, batch_id)
-
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -82,6 +75,26 @@ class BatchTable:
         return spark.read.parquet(self.path)
 
 
+def first_batch(spark: SparkSession, checkpoint: str, table: BatchTable) -> int:
+    """The number that the first batch of a stream has in ``table``.
+
+    A stream counts its batches from 0.  One that starts without the checkpoint of the stream
+    before it must not write over that one's batches, so it counts on from them.  The number is
+    kept with the checkpoint, for the restarts of the same stream.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/first_batch")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        return spark.read.schema("first long").csv(path.toString()).first()["first"]
+    begun = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/metadata"))
+    first = 0 if begun else max(table.batches(spark), default=-1) + 1
+    out = fs.create(path, True)
+    out.writeBytes(f"{first}\n")
+    out.close()
+    return first
+
+
 def run_until_caught_up(query) -> None:
     """Wait until the query has processed everything available, then stop it.
 
