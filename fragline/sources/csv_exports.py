@@ -7,8 +7,9 @@ parsing is done on the raw lines with Spark string functions rather than by
 the CSV reader, which cannot report a line's number or its cell count:
 
 * ``read_export_lines`` turns a folder of files into ``file_name, line_no,
-  line`` rows: each file is read whole (``wholetext``) and split into its
-  lines, so line numbers are exact and no shuffle is needed;
+  line`` rows.  Large files are read in parts: the lines of each part are
+  counted first, and a line's number is its place in its part after the lines
+  of all earlier parts of the file (``numbered_lines``);
 * ``parse_lines`` strips a leading byte-order mark and one trailing carriage
   return, drops blank lines and headers, splits at commas outside double
   quotes, unquotes cells and counts them;
@@ -18,13 +19,15 @@ the CSV reader, which cannot report a line's number or its cell count:
 ``read_snapshot`` is the analytics reader: header names and inferred types.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fragline.schemas import CSV_COLUMNS
 
 HEADER = ",".join(CSV_COLUMNS)
+#: The byte-order mark, which some exports begin with.
+MARK = "\ufeff"
 _OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 STRING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
@@ -39,35 +42,57 @@ def _require_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_export_lines(spark: SparkSession, folder: str, glob: str = "**/*.csv") -> DataFrame:
-    """Lines of every CSV file under ``folder``: file_name (relative path), line_no, line."""
+    """Lines of every CSV file under ``folder``: file_name (relative path), line_no, line.
+
+    A line ends at ``\\n`` only.
+    """
     _require_folder(spark, folder)
-    files = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob.rsplit("/", 1)[-1]).text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
-    return file_lines(files, folder)
+    parts = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob.rsplit("/", 1)[-1])
+    return numbered_lines(_located(parts.text(folder, lineSep="\n")), folder)
 
 
 def stream_export_files(spark: SparkSession, folder: str, max_files_per_trigger: int = None) -> DataFrame:
-    """A stream of whole CSV files arriving in ``folder``: path, value (file text)."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """A stream of the lines of CSV files arriving in ``folder``: path, size, part, line.
+
+    Each file comes in one micro-batch, where ``numbered_lines`` numbers its lines.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+    return _located(reader.text(folder))
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    """``lines`` with the file they are from, its size, and where in it their part begins."""
+    return lines.select(*(F.col(f"_metadata.file_{c}").alias(name) for c, name in (
+        ("path", "path"), ("size", "size"), ("block_start", "part"))), F.col("value").alias("line"))
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows (path, value) into file_name, line_no, line.
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Number (path, size, part, line) rows as read: file_name, line_no, line.
 
-    ``file_name`` is the path relative to ``root`` unless the rows already carry one.
+    ``file_name`` is the path relative to ``root`` unless the rows already carry one.  One task
+    reads a part in order, so the ids it gives tell a line's place in the part.  Only a row per
+    part is shuffled to count the lines before it.  Spark's reader drops a byte-order mark; the
+    bytes that a file is then short of tell that it had one, and its first line gets it back.
     """
-    if "file_name" in files.columns:
-        rel = F.col("file_name")
+    if "file_name" in lines.columns:
+        name = F.col("file_name")
     else:
-        rel = F.regexp_replace(F.col("path"), "^.*?" + _regex_literal(root.rstrip("/") + "/"), "")
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n", -1)))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.col("col").alias("line"))
+        name = F.regexp_replace(F.col("path"), "^.*?" + _regex_literal(root.rstrip("/") + "/"), "")
+    placed = lines.select("path", "size", "part", name.alias("file_name"), "line", F.monotonically_increasing_id().alias("id"))
+    parts = placed.groupBy("path", "size", "part").agg(
+        F.min("id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    whole = Window.partitionBy("path")
+    before = F.sum("n").over(whole.orderBy("part")) - F.col("n")
+    # The last line end may be missing.
+    marked = (F.col("size") - F.sum("bytes").over(whole)).isin(len(MARK.encode()), len(MARK.encode()) - 1)
+    begins = parts.select(F.col("path").alias("of"), F.col("part").alias("at"), marked.alias("marked"),
+                          (before - F.col("first") + 1).alias("shift"))
+    rows = placed.join(begins, (F.col("path") == F.col("of")) & (F.col("part") == F.col("at")))
+    number = F.col("id") + F.col("shift")
+    return rows.select("file_name", number.cast("int").alias("line_no"),
+                       F.when(F.col("marked") & (number == 1), F.concat(F.lit(MARK), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def _regex_literal(text: str) -> str:

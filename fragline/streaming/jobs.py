@@ -223,17 +223,17 @@ def start_csv_publisher(files: DataFrame, root: str, topic_dir: str, checkpoint:
                         trigger: dict = AVAILABLE_NOW):
     """Publish the data rows of CSV export files as they arrive, one message per row.
 
-    ``files`` is a stream of whole files (``path``, ``value`` and optionally
+    ``files`` is a stream of their lines (``path``, ``size``, ``part``, ``line`` and optionally
     ``file_name``; see ``sources.csv_exports.stream_export_files``).  Each
     file is read once (the checkpoint records which); its lines are
     validated and typed per file, and the messages are appended to the topic
     with the file name and line number beside them.
     """
     from fragline.operators.encode import csv_message_values
-    from fragline.sources.csv_exports import file_lines, validated_rows
+    from fragline.sources.csv_exports import numbered_lines, validated_rows
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = validated_rows(file_lines(batch, root))
+        rows = validated_rows(numbered_lines(batch, root))
         stamp = F.unix_micros(F.current_timestamp()) / F.lit(1e6)
         values = csv_message_values(rows, stamp)
         out = values.select("file_name", "line_no", F.lit(None).cast("binary").alias("key"),

@@ -6,11 +6,14 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fragline.operators import encode as E
 from fragline.plans import jobs
 from fragline.sources import csv_exports as CSV
+from fragline.streaming.jobs import start_csv_publisher
+from fragline.streaming.sinks import await_finished
 
 HEADER = "player,assists,damage_received,headshots,tier,traded,kills,matches,deaths,damage"
 
@@ -69,7 +72,6 @@ def test_export_folder_round_trip(spark, small, scratch):
 
 
 def test_missing_folder_fails(spark, scratch):
-    import pytest
     with pytest.raises(FileNotFoundError):
         CSV.read_export_lines(spark, os.path.join(scratch, "absent"))
 
@@ -121,3 +123,51 @@ def test_processing_stamp_reads_back(spark, small):
     assert len(rows) == 1
     parsed = datetime.datetime.fromisoformat(rows[0].processed_at)
     assert parsed.astimezone(datetime.timezone.utc).replace(tzinfo=None) == rows[0].processing_time
+
+
+@pytest.fixture()
+def small_parts(spark):
+    """Lets files be read in parts of 300 bytes."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0b")
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def write_exports(folder):
+    """Made-up export files: long, short, without a last line end, with blank lines and lone returns."""
+    header = HEADER.title() + "\r\n"
+    texts = {"2026-09-01/long.csv": "\ufeff" + header + "".join(f"p{i},{i},2,3,Gold,4,5,6,7,8\r\n" for i in range(500)),
+             "2026-09-02/short.csv": header + "q,1,2,3,Iron,4,5,6,7,8", "2026-09-02/empty.csv": "",
+             "2026-09-03/blank.csv": "\n\n" + HEADER + "\n\na\rb,1,2,3,,4,5,6,7,8\n\n" + "é" * 400 + "\n" + "x" * 900 + "\n\n"}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as file:
+            file.write(text)
+    return {(name, n): line for name, text in texts.items() for n, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text}
+
+
+def test_lines_of_files_in_parts_are_numbered_as_in_whole_files(spark, scratch, small_parts):
+    expected = write_exports(scratch)
+    rows = CSV.read_export_lines(spark, scratch)
+    assert {(r.file_name, r.line_no): r.line for r in rows.collect()} == expected and rows.count() == len(expected)
+    parts = CSV._located(spark.read.option("recursiveFileLookup", True).text(scratch, lineSep="\n"))
+    lines = [r["count"] for r in parts.where("path LIKE '%long%'").groupBy("part").count().collect()]
+    assert len(lines) > 20 and max(lines) < 30
+
+
+def test_arriving_files_are_published_line_by_line(spark, scratch, small_parts):
+    expected = write_exports(f"{scratch}/in")
+    for run in range(2):
+        if run:
+            os.makedirs(f"{scratch}/in/2026-09-04")
+            with open(f"{scratch}/in/2026-09-04/late.csv", "w") as file:
+                file.write(f"{HEADER}\nz,9,2,3,Gold,4,5,6,7,8\n")
+        files = CSV.stream_export_files(spark, f"{scratch}/in/*", max_files_per_trigger=2)
+        await_finished(start_csv_publisher(files, f"{scratch}/in", f"{scratch}/topic", f"{scratch}/checkpoint"))
+    sent = {(r["file_name"], r["line_no"]): json.loads(r["value"])["player"]
+            for r in spark.read.parquet(f"{scratch}/topic").collect()}
+    data = {at: line.split(",")[0] for at, line in expected.items() if line.count(",") == 9 and at[1] > 1 and line != HEADER}
+    assert sent == data | {("2026-09-04/late.csv", 2): "z"}
