@@ -54,13 +54,21 @@ def is_json_object(value: Column, text: Column, envelope: Column) -> Column:
             & F.is_valid_utf8(value.cast("string")))
 
 
+def _last_of_each(members: Column) -> Column:
+    """``members`` with the last entry only of a name that the parser found more than once."""
+    names = F.map_keys(members)
+    last = F.filter(F.map_entries(members), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(F.map_from_entries(last))
+
+
 def parse_members(text: Column) -> Column:
     """Top-level members as name -> text, NULL when the text is not a JSON object.
 
-    Strings come as their content; numbers, also those inside other values, as sent.
+    Strings come as their content; numbers, also those inside other values, as sent.  Of
+    members that repeat a name, the last one counts.
     """
     marked = F.regexp_replace(text, _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
-    members = F.from_json(marked, "map<string,string>", JSON_OPTIONS)
+    members = _last_of_each(F.from_json(marked, "map<string,string>", JSON_OPTIONS))
     return F.transform_values(members, lambda _, v: F.regexp_replace(
         F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
 

@@ -35,11 +35,11 @@ def message_records(messages: DataFrame, keep_identity: bool = False,
 
 
 def judged_records(messages: DataFrame) -> DataFrame:
-    """All messages, decoded once: identity, ``reason`` and ``value`` of the rejected ones,
-    and the record, with unrounded metrics, of the valid ones (``reason`` is NULL)."""
+    """All messages, decoded once: identity, ``reason``, ``value`` and ``key`` of the rejected
+    ones, and the record, with unrounded metrics, of the valid ones (``reason`` is NULL)."""
     df = M.with_validity(messages)
-    rejected = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    df = df.select(*MESSAGE_ID, "reason", rejected, *_record_members(M.message_order(df)))
+    rejected = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("value", "key")]
+    df = df.select(*MESSAGE_ID, "reason", *rejected, *_record_members(M.message_order(df)))
     return with_guarded_metrics(df, rounded=False)
 
 

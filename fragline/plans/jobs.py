@@ -493,6 +493,15 @@ def message_quarantine(spark, folder):
                                    S.REJECTED_SCHEMA)
 
 
+def quarantine_repair(spark, folder):
+    """What became of each message that the consumer rejected, once it is repaired where possible."""
+    work = new_work_dir(spark, "quarantine_repair")
+    await_finished(S.start_profile_stream(message_stream(spark, folder), f"{work}/profiles", f"{work}/checkpoint",
+                                          store=store(spark, folder), rejected_path=f"{work}/rejected"))
+    S.repair_rejected(spark, f"{work}/profiles", f"{work}/rejected", f"{work}/repaired")
+    return spark.read.parquet(f"{work}/repaired")
+
+
 def topic_read_decode(spark, folder):
     work = new_work_dir(spark, "topic_read_decode")
     q = S.start_topic_decode_stream(message_stream(spark, folder), f"{work}/decoded",

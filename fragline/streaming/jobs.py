@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from fragline.operators import messages as M
 from fragline.operators import profiles as P
 from fragline.operators import records as R
+from fragline.operators import repair as RP
 from fragline.operators import versions as V
 from fragline.operators.metrics import with_zero_safe_metrics
 from fragline.schemas import ENRICHED_COLUMNS, MESSAGE_ID
@@ -73,7 +74,7 @@ def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
         rows = R.judged_records(spread(batch)).persist()
         try:
             if rejected_path:
-                rejected = rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "value")
+                rejected = rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "value", "key", "seq")
                 BatchTable(rejected_path).write(M.one_per_message(rejected), first + batch_id)
             table.write(V.message_changes(rows.where("reason IS NULL")), first + batch_id, next_offsets(rows))
         finally:
@@ -82,6 +83,19 @@ def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
     return _start(messages, sink, checkpoint, "append", trigger)
 
 
+def repair_rejected(spark: SparkSession, table_path: str, rejected_path: str, repaired_path: str) -> None:
+    """Repair what ``start_profile_stream`` rejected, and merge it into the profile table.
+
+    ``repaired_path`` gets a row for every rejected message, as ``operators.repair`` states.
+    """
+    table = ProfileTable(table_path)
+    found = BatchTable(f"{repaired_path}_messages")
+    found.write(RP.repaired_messages(M.one_per_message(BatchTable(rejected_path).read(spark))), 0)
+    messages = found.read_batches(spark, [0])
+    table.write_late(RP.changes_of(messages))
+    RP.with_applied(messages, table.read_changes(spark)).write.mode("overwrite").parquet(repaired_path)
+
+
 def after_positions(messages: DataFrame, positions: list) -> DataFrame:
     """``messages`` from the ``next`` offset of each ``topic`` and ``partition`` on.
 
