@@ -22,21 +22,31 @@ _TOTAL_SCALE = float(2 ** 62)
 _SMALL = float(2 ** 24)
 
 
-def exact_mean(x: Column) -> Column:
-    """Double nearest the exact mean of the values that are neither NULL nor NaN (NULL when none)."""
+def exact_mean(x: Column, times: Column = None) -> Column:
+    """Double nearest the exact mean of the values that are neither NULL nor NaN (NULL when none).
+
+    With ``times``, a whole number, each value counts so often.
+    """
     x = nan_to_null(x)
     small = F.abs(x) < F.lit(_SMALL)
     scaled = F.when(small, x) * F.lit(_HI_SCALE)
     hi = F.rint(scaled)
     lo = F.rint((scaled - hi) * F.lit(_LO_SCALE))
-    total = (F.sum(hi.cast("decimal(38,0)")) * F.lit(_HI_TO_LO).cast("decimal(38,0)")
-             + F.sum(lo.cast("decimal(38,0)")))
-    n = F.count(x)
+    if times is None:
+        total, n = _joined(F.sum(hi.cast("decimal(38,0)")), F.sum(lo.cast("decimal(38,0)"))), F.count(x)
+    else:
+        # Both parts have fewer than 16 digits, and counts fewer than 19.
+        total = _joined(*(F.sum(part.cast("decimal(16,0)") * times.cast("decimal(19,0)")) for part in (hi, lo)))
+        n, x = F.sum(F.when(x.isNotNull(), times)), x * times
     mean = (total / n.cast("decimal(20,0)")).cast("double") / F.lit(_TOTAL_SCALE)
     large = F.sum(F.when(~small, x)) / n
     return F.when(n > 0, F.when(large.isNull(), mean).otherwise(large + F.coalesce(mean, F.lit(0.0))))
 
 
+def _joined(hi: Column, lo: Column) -> Column:
+    return hi.cast("decimal(38,0)") * F.lit(_HI_TO_LO).cast("decimal(38,0)") + lo.cast("decimal(38,0)")
+
+
 def nan_to_null(x: Column) -> Column:
     """NULL in place of NaN, so that ``avg``/``max``/comparisons skip it."""
     return F.nanvl(x.cast("double"), F.lit(None).cast("double"))

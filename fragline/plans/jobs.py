@@ -32,6 +32,7 @@ from fragline.sources import csv_exports as CSV
 from fragline.sources.tables import read_table, spread, table_path
 from fragline.sources.topic import publish, read_messages
 from fragline.streaming import jobs as S
+from fragline.streaming.live_dashboard import LiveDashboard
 from fragline.streaming.sinks import (AVAILABLE_NOW, TEN_SECONDS, BatchTable, await_finished,
                                       new_work_dir, run_until_caught_up)
 
@@ -493,6 +494,15 @@ def message_quarantine(spark, folder):
                                    S.REJECTED_SCHEMA)
 
 
+def live_dashboard(spark, folder):
+    """The dashboard table that a stream brought up to date after every micro-batch."""
+    work = new_work_dir(spark, "live_dashboard")
+    dashboard = LiveDashboard(f"{work}/dashboard")
+    await_finished(S.start_profile_stream(message_stream(spark, folder), f"{work}/profiles", f"{work}/checkpoint",
+                                          store=store(spark, folder), then=dashboard.update))
+    return dashboard.read(spark)
+
+
 def quarantine_repair(spark, folder):
     """What became of each message that the consumer rejected, once it is repaired where possible."""
     work = new_work_dir(spark, "quarantine_repair")

@@ -21,6 +21,8 @@ those that arrive in different batches, so no unbounded de-duplication
 state is kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,9 +59,12 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict, name:
 # ---- profiles (field-level upsert) --------------------------------------------------
 
 def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
-                         store: DataFrame = None, rejected_path: str = None):
+                         store: DataFrame = None, rejected_path: str = None,
+                         then: Callable[[ProfileTable, SparkSession, int], None] = None):
     """Merge the valid messages into the profile table, and write the others to ``rejected_path``.
 
+    ``then`` is called with the table after every micro-batch, and again if that is retried.
+
     The table starts from the stored profiles, if ``store`` is given.  A stream with an empty
     checkpoint goes on where the table ends: messages before its positions are not read again.
     """
@@ -79,6 +84,8 @@ def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
             table.write(V.message_changes(rows.where("reason IS NULL")), first + batch_id, next_offsets(rows))
         finally:
             rows.unpersist()
+        if then:
+            then(table, spark, first + batch_id)
 
     return _start(messages, sink, checkpoint, "append", trigger)
 
