@@ -264,21 +264,57 @@ def metric_correlations(df: DataFrame, metrics=GUARDED_METRICS) -> DataFrame:
 RANKED_METRICS = {"kd_ratio": "kd_rank", "headshot_percentage": "headshot_rank", "impact_score": "impact_rank"}
 
 
-def tier_standings(df: DataFrame) -> DataFrame:
-    """Each player's rank within their tier by K/D, headshot percentage and impact.
+def tier_name(tier: Column = None) -> Column:
+    """A tier in lower case without surrounding white space; NULL where nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(F.col("tier") if tier is None else tier, r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
+def with_ranks(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with their rank within ``group`` by each of the ranked metrics, largest first.
 
-    Tiers are compared in lower case without surrounding white space; players without one are
-    left out.  Equal values share a rank; NULL and NaN have none.  Ranks are counted over the
-    distinct values of a tier.  The metrics have two decimals, so these stay few where a tier
-    holds a third of all players.
+    Equal values share a rank; NULL and NaN have none.  Ranks are counted over the distinct
+    values of a group.  The metrics have two decimals, so these stay few where a group holds a
+    third of all rows.
     """
-    tier = F.lower(F.regexp_replace("tier", r"(?U)^\s+|\s+$", ""))
-    rows = df.select("player", tier.alias("tier"), *RANKED_METRICS).where("tier <> ''")
-    out = rows.join(rows.groupBy("tier").agg(F.count("*").alias("tier_players")), "tier")
+    out = rows
     for metric, rank in RANKED_METRICS.items():
-        values = rows.select(F.col("tier").alias("of"), nan_to_null(F.col(metric)).alias("value")).where("value IS NOT NULL")
+        values = rows.select(F.col(group).alias("of"), nan_to_null(F.col(metric)).alias("value")).where("value IS NOT NULL")
         down = Window.partitionBy("of").orderBy(F.desc("value"))
         ranks = values.groupBy("of", "value").agg(F.count("*").alias("n")).select(
             "of", "value", (F.sum("n").over(down) - F.col("n") + 1).alias(rank))
-        out = out.join(ranks, (F.col("tier") == F.col("of")) & (F.col(metric) == F.col("value")), "left").drop("of", "value")
+        out = out.join(ranks, (F.col(group) == F.col("of")) & (F.col(metric) == F.col("value")), "left").drop("of", "value")
+    return out
+
+
+def tier_standings(df: DataFrame) -> DataFrame:
+    """Each player's rank within their tier by K/D, headshot percentage and impact.
+
+    Tiers are compared by ``tier_name``; players without one are left out.
+    """
+    rows = df.select("player", tier_name().alias("tier"), *RANKED_METRICS).where("tier IS NOT NULL")
+    out = with_ranks(rows.join(rows.groupBy("tier").agg(F.count("*").alias("tier_players")), "tier"), "tier")
     return out.select("player", "tier", "tier_players", *[c for pair in RANKED_METRICS.items() for c in pair])
+
+
+#: Scales the median of absolute differences to the standard deviation of a normal distribution.
+NORMAL_SHARE = 0.6745
+
+
+def metric_outliers(df: DataFrame, metrics=("kd_ratio", "headshot_percentage", "damage_per_kill"), limit: float = 3.5) -> DataFrame:
+    """Values far outside their tier: player, tier, metric, value, tier_median, score.
+
+    The score is the distance from the tier's median in units of the median distance, scaled.
+    Both medians are exact.  They are counted over distinct values, of which there are few, so
+    a tier with a third of all players is no burden.  Tiers whose median distance is 0 have no
+    outliers, and NaN and infinite values do not count.
+    """
+    values = F.array(*(F.struct(F.lit(m).alias("metric"), nan_to_null(F.col(m)).alias("value")) for m in metrics))
+    rows = df.select("player", tier_name().alias("tier"), F.inline(values)).where("tier IS NOT NULL").where(
+        F.abs("value") < float("inf"))
+    distance = F.abs(F.col("value") - F.col("tier_median"))
+    middle = rows.groupBy("tier", "metric").agg(F.median("value").alias("tier_median"))
+    apart = rows.join(middle, ["tier", "metric"])
+    spread = apart.groupBy("tier", "metric").agg(F.median(distance).alias("spread")).where("spread > 0")
+    scored = apart.join(spread, ["tier", "metric"]).withColumn(
+        "score", F.lit(NORMAL_SHARE) * (F.col("value") - F.col("tier_median")) / F.col("spread"))
+    return scored.where(F.abs("score") > limit).select("player", "tier", "metric", "value", "tier_median", "score")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragline.operators import messages as M
-from fragline.operators.analytics import kpi_columns
-from fragline.operators.metrics import round_metrics
+from fragline.operators.analytics import RANKED_METRICS, kpi_columns, tier_name, with_ranks
+from fragline.operators.metrics import round_metrics, with_guarded_metrics
 from fragline.operators.profiles import latest_stored
 from fragline.schemas import COUNTERS
 
@@ -91,3 +91,77 @@ def match_history(messages: DataFrame, store: DataFrame) -> DataFrame:
         *[F.last(c, ignorenulls=True).over(earlier).alias(f"{c}_before") for c in COUNTERS])
     gains = [(F.col(c) - F.col(f"{c}_before")).alias(f"{c}_gained") for c in COUNTERS]
     return totals.where(F.col("day") > BEFORE).select("player", "day", *COUNTERS, *gains)
+
+
+def monthly_metrics(history: DataFrame) -> DataFrame:
+    """``(player, month, matches_gained, *metrics)``: the metrics of what a player did in a month.
+
+    ``history`` has the rows of ``match_history``.  A gain that is unknown, zero or negative
+    leaves a metric out.
+    """
+    gains = history.groupBy("player", F.trunc("day", "month").alias("month")).agg(
+        *[F.sum(f"{c}_gained").alias(c) for c in COUNTERS]).withColumn("matches_gained", F.col("matches"))
+    rows = with_guarded_metrics(gains.withColumns({c: F.when(F.col(c) > 0, F.col(c)) for c in COUNTERS}))
+    return rows.select("player", "month", "matches_gained", *RANKED_METRICS)
+
+
+def monthly_standings(metrics: DataFrame) -> DataFrame:
+    """The rows of ``monthly_metrics`` with each metric's rank among all players of the month."""
+    return with_ranks(metrics, "month").select(
+        "player", "month", "matches_gained", *[c for pair in RANKED_METRICS.items() for c in pair])
+
+
+def tier_history(messages: DataFrame, store: DataFrame) -> DataFrame:
+    """Every stretch of time that a player spent in one tier: since, until, and the tier before.
+
+    The stored tier comes first, with no beginning.  Messages without a tier do not count, nor
+    do resends, as in ``match_history``.  A player's messages are first reduced to the changes
+    within each day, so what is compared across days stays short.
+    """
+    valid = M.valid_messages(dated(messages))
+    sent = valid.select("player", "place", F.struct(tier_name(M.tier_member()[1]).alias("tier"), F.col("timestamp").alias("since")).alias("stretch"),
+                        *[known_counter(c).alias(c) for c in COUNTERS])
+    first = sent.groupBy("player", *COUNTERS).agg(F.min_by("stretch", "place").alias("stretch"), F.min("place").alias("place"))
+    rows = first.select("player", "place", "stretch.*").where("tier IS NOT NULL")
+    start = latest_stored(store).where("player IS NOT NULL").select(
+        "player", F.struct(F.lit(BEFORE).alias("day"), F.lit(b"").alias("order")).alias("place"), tier_name().alias("tier"),
+        F.lit(None).cast("timestamp").alias("since")).where("tier IS NOT NULL")
+    before = F.lag("tier")
+    changes = rows.withColumn("before", before.over(Window.partitionBy("player", "place.day").orderBy("place"))).where(
+        "before IS NULL OR before <> tier").drop("before").union(start)
+    in_order = Window.partitionBy("player").orderBy("place")
+    stretches = changes.withColumn("previous_tier", before.over(in_order)).where("previous_tier IS NULL OR previous_tier <> tier")
+    return stretches.select("player", F.row_number().over(in_order).alias("stretch"), "tier", "previous_tier", "since",
+                            F.lead("since").over(in_order).alias("until"))
+
+
+#: Size of a day's summary; its error in rank is below 0.6 %.
+SUMMARY_SIZE = 800
+TREND_METRICS = ("kd_ratio", "headshot_percentage", "damage_per_kill")
+PERCENTILES = (10, 25, 50, 75, 90)
+
+
+def daily_summaries(records: DataFrame) -> DataFrame:
+    """``(day, tier, metric, n, sketch)``: how the players' values of a day spread within each tier.
+
+    ``records`` come from ``dated`` messages, ordered by ``place``, with unrounded metrics.  A
+    player counts once a day, with the last finite value and the tier of that message.
+    """
+    place = F.col("seq")
+    last = records.groupBy("player", place["day"].alias("day")).agg(*[
+        F.max_by(F.struct(F.col(m).alias("value"), F.col("tier")), F.when(finite(F.col(m)), place)).alias(f"_{m}") for m in TREND_METRICS])
+    values = round_metrics(last.withColumns({m: F.col(f"_{m}")["value"] for m in TREND_METRICS}), TREND_METRICS)
+    readings = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), tier_name(F.col(f"_{m}")["tier"]).alias("tier"))
+                         for m in TREND_METRICS])
+    return values.select("day", F.inline(readings)).where("value IS NOT NULL AND tier IS NOT NULL").groupBy("day", "tier", "metric").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("value", F.lit(SUMMARY_SIZE)).alias("sketch"))
+
+
+def percentile_trend(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Percentiles of each day and the ``days - 1`` before it, from stored summaries alone."""
+    last = summaries.agg(F.max("day").alias("last")).select("last").scalar()
+    counted = F.sequence("day", F.least(F.date_add("day", days - 1), last))
+    spans = summaries.withColumn("day", F.explode(counted)).groupBy("day", "tier", "metric").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", F.lit(SUMMARY_SIZE)).alias("sketch"))
+    return spans.select("day", "tier", "metric", "n", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}") for p in PERCENTILES])

@@ -282,6 +282,38 @@ def match_history(spark, folder):
     return spark.read.parquet(path)
 
 
+def monthly_standings(spark, folder):
+    """Every player's rank of each month, by what they did in it, from a table of monthly metrics."""
+    path = new_work_dir(spark, "monthly_standings") + "/metrics"
+    H.monthly_metrics(match_history(spark, folder)).write.parquet(path)
+    return H.monthly_standings(spark.read.parquet(path))
+
+
+def tier_history(spark, folder):
+    """Every player's promotions and demotions."""
+    return H.tier_history(messages(spark, folder), store(spark, folder))
+
+
+def tier_percentile_trend(spark, folder):
+    """How metrics spread within each tier over the last 30 days, day by day, from a table of daily summaries."""
+    records = R.message_records(H.dated(messages(spark, folder)), order="place", rounded=False)
+    path = new_work_dir(spark, "tier_percentile_trend") + "/summaries"
+    H.daily_summaries(records).write.parquet(path)
+    return H.percentile_trend(spark.read.parquet(path))
+
+
+def metric_outliers(spark, folder):
+    """Profiles whose metrics lie far outside their tier, over the profile table the consumer leaves."""
+    return A.metric_outliers(consumer_profile_upsert(spark, folder))
+
+
+def dashboard_csv_export(spark, folder):
+    """The profile table as the one CSV file that the dashboard loads, read back."""
+    path = new_work_dir(spark, "dashboard_csv_export") + "/profiles.csv"
+    CSV.write_snapshot(consumer_profile_upsert(spark, folder), path)
+    return CSV.read_written(spark, path)
+
+
 # ---- per-message metrics ------------------------------------------------------------
 
 def _valid_records(spark, folder):

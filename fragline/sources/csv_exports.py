@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fragline.functions.aggregates import nan_to_null
 from fragline.schemas import CSV_COLUMNS
 
 HEADER = ",".join(CSV_COLUMNS)
@@ -166,3 +167,35 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     kinds = {c: "bigint" if whole else "double" if number else "string"
              for c, whole, number in zip(texts, fits[::2], fits[1::2])}
     return rows.select(*(F.col(f"`{c}`").cast(kinds[c]).alias(c) if c in kinds else F.col(f"`{c}`") for c in rows.columns))
+
+
+#: Columns of the file that the dashboard loads.
+DASHBOARD_SCHEMA = ("player string, kd_ratio double, headshot_percentage double, damage_per_kill double, impact_score double, "
+                    "tier string, kills double, deaths double, headshots double, assists double")
+#: A quote in a cell is doubled, white space stays, and an empty cell is NULL.
+_PLAIN_CSV = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+
+
+def write_snapshot(profiles: DataFrame, path: str) -> None:
+    """Write the dashboard's columns of ``profiles`` to one new CSV file at ``path``.
+
+    Rows are prepared in parallel; only the writing is left to a single task, as a single file
+    needs.  NaN becomes an empty cell.
+    """
+    spark = profiles.sparkSession
+    columns = [c.split() for c in DASHBOARD_SCHEMA.split(", ")]
+    rows = profiles.select(*(nan_to_null(F.col(c)).alias(c) if kind == "double" else F.col(c) for c, kind in columns))
+    rows.repartition(1).write.options(**_PLAIN_CSV).csv(f"{path}.parts")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}.parts")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.parts/part-*"))[0].getPath()
+    if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(path)):
+        raise FileExistsError(path)
+    fs.delete(folder, True)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """A file of ``write_snapshot`` as a table."""
+    return spark.read.schema(DASHBOARD_SCHEMA).options(**_PLAIN_CSV, multiLine=True).csv(path)
