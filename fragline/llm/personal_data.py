@@ -71,6 +71,12 @@ def located(documents: DataFrame) -> DataFrame:
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("found")).drop("i", "gap")
 
 
+def _shape(found: Column) -> Column:
+    """What identifiers of a kind look like: an address by its at sign, others by what stands between letters and digits."""
+    marks = F.array_join(F.array_sort(F.array_distinct(F.split(F.regexp_replace(found, "[A-Za-z0-9 ]", ""), ""))), "")
+    return F.when(found.contains("@"), "@").otherwise(F.concat(F.when(found.rlike("[A-Za-z]"), "a").otherwise(""), marks))
+
+
 def discovered(matches: DataFrame) -> DataFrame:
     """The loose matches that the bootstrap finds to be identifiers, with their kind.
 
@@ -86,13 +92,16 @@ def discovered(matches: DataFrame) -> DataFrame:
     free = stored(free.select("row", "doc_id", "kind", "start", "end", "before", "found"), "identifiers")
     pairs = stored(free.where("before <> ''").select("before", "found", "kind").distinct(), "contexts")
     learned = pairs.where("kind <> 'loose'").select("found", "kind").distinct()
+    # An order number does not become a telephone number for standing where some of these do.
+    shapes = stored(learned.select(F.col("kind").alias("as"), _shape(F.col("found")).alias("shape")).distinct(), "shapes")
     while True:
         known = pairs.select("before", "found").distinct().join(learned.toDF("found", "as"), "found")
         all_known = known.groupBy("before").agg(F.count_distinct("found").alias("all"))
         trusted = known.groupBy("before", "as").agg(F.count_distinct("found").alias("n")).join(
             all_known, "before").where((F.col("n") >= LEAST_SEEDS) & (F.col("n") >= LEAST_TRUST * F.col("all")))
         # Of an identifier's contexts, the one that most identifiers speak for names its kind.
-        new = stored(pairs.where("kind = 'loose'").join(trusted, "before").groupBy("found").agg(
+        new = stored(pairs.where("kind = 'loose'").withColumn("shape", _shape(F.col("found"))).join(
+            trusted, "before").join(shapes, ["as", "shape"], "left_semi").groupBy("found").agg(
             F.max_by("as", F.struct("n", "as")).alias("kind")).join(learned, "found", "left_anti"), "new")
         if new.isEmpty():
             break

@@ -70,6 +70,14 @@ def test_identifiers_are_found_along_a_chain_of_contexts(documents_of):
     assert all([s["kind"] for s in row["found"]] == ["email"] for row in found.values())
 
 
+def test_other_numbers_in_a_known_context_are_left_alone(documents_of):
+    # Numbers made up for the test: some callers leave a telephone number where the order number goes.
+    texts = [f"my order number +49 170 55501{k:02} please" for k in range(5)]
+    texts += [f"my order number 7300{k:05} please" for k in range(50)]
+    found = by_id(personal_data.personal_data(documents_of(enumerate(texts))))
+    assert [len(found[k]["found"]) for k in range(len(texts))] == [1] * 5 + [0] * 50
+
+
 def test_identifier_digest(spark, small):
     texts = stored_documents(spark, small)
     for doc, row in by_id(jobs.identifiers(spark, small)).items():
