@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fragline.operators import messages as M
-from fragline.operators import profiles as P
 from fragline.operators import records as R
 from fragline.operators import repair as RP
 from fragline.operators import versions as V
