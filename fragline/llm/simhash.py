@@ -6,10 +6,12 @@ and linked documents form groups.
 
 The join walks pairs of trie nodes together.  A pair starts at zero difference, takes
 one more where its two branches part, and is dropped once the error budget is spent.
-To spread the trie over a cluster, the 64 bits are cut into ``max_bits + 1`` blocks:
-two fingerprints within the budget agree on one block at least.  So one trie per block,
-rotated to have that block on top, needs only the node pairs that share their first
-block, and every shared block is a unit of work of its own.
+To spread the trie over a cluster, the 64 bits are cut into ``max_bits + 4`` blocks: two
+fingerprints within the budget agree on four blocks at least.  With the blocks dealt into
+three sets, two of those four are in one set.  So one trie for every pair of blocks of a
+set, with these two on top, needs only the node pairs that share both, and every shared
+pair of blocks is a unit of work of its own.  For a budget of 4 that makes 7 tries, each
+cut by its first 16 bits.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from fragline.llm.graph import connected_components
@@ -120,20 +122,33 @@ def trie_links(keys: np.ndarray, block_bits: int, max_bits: int) -> np.ndarray:
     return labels
 
 
+def with_on_top(fingerprint: Column, i: int, j: int, width: int) -> Column:
+    """The fingerprint's bits in another order: first its block ``i``, then the later block ``j``."""
+    turned = fingerprint
+    if i:
+        turned = F.shiftleft(turned, i * width).bitwiseOR(F.shiftrightunsigned(turned, 64 - i * width))
+    second, now = 64 - 2 * width, 64 - (j - i + 1) * width
+    differing = F.shiftrightunsigned(turned, second).bitwiseXOR(F.shiftrightunsigned(turned, now)).bitwiseAND(
+        F.lit((1 << width) - 1).cast("long"))
+    return turned.bitwiseXOR(F.shiftleft(differing, second)).bitwiseXOR(F.shiftleft(differing, now))
+
+
 def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all nodes within ``max_bits``; a forest per block.
+    """Links ``(a, b)`` that connect all nodes within ``max_bits``; a forest per pair of blocks.
 
     ``nodes`` is ``(node, fingerprint)`` with distinct fingerprints.
     """
-    blocks, width = max_bits + 1, 64 // (max_bits + 1)
+    blocks = max_bits + 4
+    width = 64 // blocks
+    tries = [(i, j) for i in range(blocks) for j in range(i + 3, blocks, 3)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch])
             last = rest.iloc[-1]
-            if len(rest) >= CHUNK:  # all but the last block, which may go on
-                going_on = ((rest["block"] == last["block"]) & (rest["top"] == last["top"])).to_numpy()
+            if len(rest) >= CHUNK:  # all but the last group, which may go on
+                going_on = ((rest["trie"] == last["trie"]) & (rest["top"] == last["top"])).to_numpy()
                 if not going_on.all():
                     yield from links(rest[~going_on])
                     rest = rest[going_on]
@@ -141,20 +156,18 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
             yield from links(rest)
 
     def links(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for _, part in rows.groupby("block"):
+        for _, part in rows.groupby("trie"):
             keys = part["turned"].to_numpy().view(np.uint64)
             order = np.argsort(keys)
             node = part["node"].to_numpy()[order]
-            group = trie_links(keys[order], width, max_bits)
+            group = trie_links(keys[order], 2 * width, max_bits)
             linked = group != np.arange(len(group))
             yield pd.DataFrame({"a": node[linked], "b": node[group[linked]]})
 
-    turned = nodes.select("node", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    turned = turned.select("node", "block", F.expr(
-        f"shiftleft(fingerprint, block * {width})"
-        f" | IF(block = 0, 0L, shiftrightunsigned(fingerprint, 64 - block * {width}))").alias("turned"))
-    turned = turned.withColumn("top", F.shiftrightunsigned("turned", 64 - width))
-    return (turned.repartition("block", "top").sortWithinPartitions("block", "top")
+    turned = F.array(*(with_on_top(F.col("fingerprint"), i, j, width) for i, j in tries))
+    rows = nodes.select("node", F.posexplode(turned).alias("trie", "turned"))
+    rows = rows.withColumn("top", F.shiftrightunsigned("turned", 64 - 2 * width))
+    return (rows.repartition("trie", "top").sortWithinPartitions("trie", "top")
             .mapInPandas(run, "a long, b long"))
 
 
