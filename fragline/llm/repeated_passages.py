@@ -27,7 +27,7 @@ from fragline.llm.words import utf8_texts
 BLOCK = 7
 #: Bits of the index as a power of two, those of one segment, and the bits set per block.
 INDEX_BITS, SEGMENT_BITS, BITS_PER_BLOCK = 29, 20, 2
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTOR, OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -35,12 +35,12 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words."""
+def window_hashes(words: np.ndarray, size: int, factor: np.uint64 = FACTOR) -> np.ndarray:
+    """A hash of each run of ``size`` words; another ``factor`` gives an independent one."""
     n = max(0, len(words) - size + 1)
     out = np.zeros(n, np.uint64)
     for k in range(size):
-        out = out * FACTOR + words[k:k + n]
+        out = out * factor + words[k:k + n]
     return out ^ out >> np.uint64(32)
 
 
@@ -117,38 +117,41 @@ def repeats(documents: DataFrame, passage_words: int) -> DataFrame:
 
     Of the documents in a batch, the one with the smallest id owns a window, and the window
     is a repeat in the others.  Only owners meet those of other batches.  So a passage that
-    a third of all documents share sends one row per batch to its group.
+    a third of all documents share sends one row per batch to its group.  Windows are told
+    apart by 96 bits of hash, enough for some 10^13 of them.
     """
     index = documents.sparkSession.sparkContext.broadcast(block_index(documents))
     reach = passage_words - BLOCK + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for doc, text in enumerate(utf8_texts(batch.column(1))):
                 words = word_hashes(text)
                 if len(words) >= passage_words:
                     hits = np.concatenate(([0], np.cumsum(index.value.hits(window_hashes(words, BLOCK)))))
                     starts = np.flatnonzero(hits[reach:] > hits[:-reach])
-                    found.append((window_hashes(words, passage_words)[starts], starts, np.full(len(starts), doc)))
-            window, start, doc = map(np.concatenate, zip(*found))
+                    more = window_hashes(words, passage_words, OTHER_FACTOR)[starts].astype(np.uint32)
+                    found.append((window_hashes(words, passage_words)[starts], more, starts, np.full(len(starts), doc)))
+            window, more, start, doc = map(np.concatenate, zip(*found))
             ids = np.asarray(batch.column(0))[doc]
-            order = np.lexsort((ids, window))
-            first = np.diff(window[order], prepend=~window[order][:1]) != 0
+            order = np.lexsort((ids, more, window))
+            first = np.ones(len(order), bool)
+            first[1:] = (np.diff(window[order]) != 0) | (np.diff(more[order]) != 0)
             owner = np.empty_like(ids)
             owner[order] = ids[order][np.flatnonzero(first)][np.cumsum(first) - 1]
             repeat = owner < ids
             after = np.concatenate(([False], repeat[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1)))[:len(doc)]
             rows = np.flatnonzero(~(repeat & after))  # owners, and where runs of repeats start
             length = np.where(repeat[rows], np.diff(np.append(rows, len(doc))), 0)
-            yield pa.record_batch([pa.array(window[rows].view(np.int64)), pa.array(ids[rows]),
-                                   pa.array(start[rows]), pa.array(length)], names=["window", "doc_id", "start", "length"])
+            yield pa.record_batch([pa.array(window[rows].view(np.int64)), pa.array(more[rows].view(np.int32)), pa.array(ids[rows]),
+                                   pa.array(start[rows]), pa.array(length)], names=["window", "more", "doc_id", "start", "length"])
 
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = rows.mapInArrow(run, "window long, doc_id long, start long, length long")
+    rows = rows.mapInArrow(run, "window long, more int, doc_id long, start long, length long")
     # Settled runs need no group: their keys are spread.
     key = F.when(F.col("length") > 0, F.xxhash64("window", "doc_id", "start")).otherwise(F.col("window"))
-    rows = rows.withColumn("first", F.min("doc_id").over(Window.partitionBy(key, F.col("length") > 0)))
+    rows = rows.withColumn("first", F.min("doc_id").over(Window.partitionBy(key, "more", F.col("length") > 0)))
     return rows.where("length > 0 OR doc_id > first").select("doc_id", "start", F.greatest("length", F.lit(1)).alias("length"))
 
 
