@@ -49,10 +49,13 @@ def _valid(kind: Column, found: Column) -> Column:
 def _occurrences(kind: str, form: str, text: Column) -> Column:
     """``(kind, i, gap, before, found)`` of each match: the length and the end of the text since the last."""
     gaps, found = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
+
+    def last_two_words(gap: Column) -> Column:  # read from the end, so that only they are looked at
+        return F.lower(F.reverse(F.regexp_extract(F.reverse(gap), r"^[ \t-\r]*+([^ \t-\r]++[ \t-\r]++[^ \t-\r]++)", 1)))
+
     return F.transform(found, lambda m, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("i"), F.length(gaps[i]).alias("gap"),
-        F.regexp_extract(F.lower(F.right(gaps[i], F.lit(60))), r"([^ \t-\r]+[ \t-\r]+[^ \t-\r]+)[ \t-\r]*$", 1).alias("before"),
-        m.alias("found")))
+        last_two_words(gaps[i]).alias("before"), m.alias("found")))
 
 
 def located(documents: DataFrame) -> DataFrame:
