@@ -14,7 +14,9 @@ from fragline.llm.storage import stored
 #: The classifier learns from about so many labelled documents at most, chosen by a
 #: hash of their text, and keeps so many words.
 MOST_LABELLED, MOST_WORDS = 20_000, 5_000
-MOST_STEPS, CLOSE = 60, 1e-3
+#: The descent ends within this share of every target, or once a step moves no total by
+#: a hundredth of that.
+CLOSE = 1e-3
 PRIOR = ""
 #: The log-probability of a domain that no labelled document has.
 NEVER = -1e9
@@ -80,7 +82,9 @@ def descent_steps(members: DataFrame, targets: dict[str, float], floor: float) -
     """Steps of a projected gradient descent from rate one to the target weights.
 
     The tokens of the mix are as many as let no domain shrink.  Each domain's error is
-    weighed by its size, which makes a step of full length safe.
+    weighed by its size, which makes a step of full length safe: none takes the mix further
+    from its targets.  Where the floor or texts of several domains keep a target out of
+    reach, the descent goes on to the nearest mix that there is.
     """
     domains = len(targets)
     totals = [F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[k]) for k in range(domains)]
@@ -89,10 +93,14 @@ def descent_steps(members: DataFrame, targets: dict[str, float], floor: float) -
     weight = [w if n else 0.0 for w, n in zip(targets.values(), start)]
     size = max((n * sum(weight) / w for n, w in zip(start, weight) if w), default=0.0)
     wanted = [size * w / sum(weight) if w else n for n, w in zip(start, weight)]
-    steps, now = [[0.0] * domains], start
-    while len(steps) < MOST_STEPS and any(abs(x - y) > CLOSE * y for x, y in zip(now, wanted)):
+    steps, last, now = [[0.0] * domains], wanted, start
+
+    def apart(these: list[float], those: list[float], share: float) -> bool:
+        return any(abs(x - y) > share * y for x, y in zip(these, those))
+
+    while apart(now, wanted, CLOSE) and (len(steps) == 1 or apart(now, last, CLOSE / 100)):
         steps.append([(x - y) / n if n else 0.0 for x, y, n in zip(now, wanted, start)])
-        now = cells.withColumn("rate", rate_after(steps, floor)).agg(*totals).first()
+        last, now = now, cells.withColumn("rate", rate_after(steps, floor)).agg(*totals).first()
     return steps
 
 

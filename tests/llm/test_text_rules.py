@@ -78,6 +78,13 @@ def test_other_numbers_in_a_known_context_are_left_alone(documents_of):
     assert [len(found[k]["found"]) for k in range(len(texts))] == [1] * 5 + [0] * 50
 
 
+def test_long_words_of_a_context_count_whole(documents_of):
+    # Addresses made up for the test.
+    texts = [f"{'a' * 80} via user{k}@mail.example" for k in range(5)] + [f"b{'a' * 80} via me@intranet", f"{'a' * 80} via you@intranet"]
+    found = by_id(personal_data.personal_data(documents_of(enumerate(texts))))
+    assert [len(found[k]["found"]) for k in range(7)] == [1] * 5 + [0, 1]
+
+
 def test_identifier_digest(spark, small):
     texts = stored_documents(spark, small)
     for doc, row in by_id(jobs.identifiers(spark, small)).items():
@@ -139,6 +146,18 @@ def test_near_duplicate_groups(spark, small):
     assert {d: r["component_id"] for d, r in found.items()} == plain_components(prints, 4)
 
 
+def test_blocks_on_top_keep_all_bits(spark):
+    rng = random.Random(4)
+    prints = [rng.getrandbits(64) for _ in range(20)]
+    df = spark.createDataFrame([(p - 2**64 if p >> 63 else p,) for p in prints], "p long")
+    for i, j in ((0, 3), (0, 6), (1, 2), (2, 7)):
+        for p, (turned,) in zip(prints, df.select(simhash.with_on_top(df["p"], i, j, 8)).collect()):
+            turned %= 2**64
+            blocks = p.to_bytes(8, "big")
+            assert turned.to_bytes(8, "big")[:2] == bytes((blocks[i], blocks[j]))
+            assert sorted(turned.to_bytes(8, "big")) == sorted(blocks)
+
+
 @pytest.mark.parametrize("most", [0, 1, 4, 7])
 def test_trie_join_finds_every_link(spark, most):
     rng = random.Random(most)
