@@ -29,6 +29,7 @@ from fragline.operators.stamps import stamp_ingest, stamp_processing
 from fragline.schemas import (COUNTERS, ENRICHED_COLUMNS, GUARDED_METRICS, MESSAGE_ID,
                               TOPIC_SCHEMA)
 from fragline.sources import csv_exports as CSV
+from fragline.sources.lookup_table import read_players, write_lookup_table
 from fragline.sources.tables import read_table, spread, table_path
 from fragline.sources.topic import publish, read_messages
 from fragline.streaming import jobs as S
@@ -221,6 +222,14 @@ def lookup_players(spark, folder):
     return A.lookup_players(store(spark, folder), LOOKUP_NAMES)
 
 
+def clustered_lookup(spark, folder):
+    """The same players from a copy of the profiles that is laid out for lookups."""
+    path = new_work_dir(spark, "clustered_lookup")
+    profiles = store(spark, folder)
+    write_lookup_table(profiles, path)
+    return A.lookup_players(read_players(spark, path, LOOKUP_NAMES, profiles.schema), LOOKUP_NAMES)
+
+
 def players_in_tier(spark, folder):
     return A.players_in_tier(store(spark, folder), LOOKUP_TIER)
 
