@@ -1,16 +1,18 @@
 """Column expressions that decode stats messages without losing what was sent.
 
-Each message is parsed once into a VARIANT, which keeps the JSON kind of
-every member (a string ``"155"`` is not the number ``155``), accepts bare
-``NaN``/``Infinity`` tokens, and gives typed values.  Member *text* for
-unknown fields comes from a second, schemaless ``map<string,string>`` parse
-of the same text, which keeps numbers as they were spelled and nested JSON
-compact; both parses are projections in the same stage.
+Each message is parsed once, its known members into a VARIANT each, which keeps
+the JSON kind (a string ``"155"`` is not the number ``155``), accepts bare
+``NaN``/``Infinity`` tokens, and gives typed values.  Member *text* comes from a
+schemaless ``map<string,string>`` parse of the same text.  That parse spells numbers
+anew, so where a wanted member may hold one, the text is parsed again with its
+numbers marked.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fragline.functions.text import with_value
+
 # Parser options: strict JSON apart from the non-numeric number tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
                 "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false"}
@@ -18,8 +20,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
 # Marks a number in the text of a message, so that the parser takes it for a string and
 # leaves its spelling alone: a private-use character, which no sender has a use for.
 _MARK = "\ue000"
-_STRING = r'"(?:[^"\\]|\\.)*+"'
-_BEFORE_NUMBER = rf'\G((?:[^"0-9-]|-(?![0-9])|{_STRING})*+)'
+# The member that holds the hash of a message's text, in an object of its own.
+_HASH = "text_hash"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BEFORE_NUMBER = rf'\G((?:[^"0-9-]++|-(?![0-9])|{_STRING})*+)'
 _NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
 
 KINDS = ("absent", "null", "number", "nan", "boolean", "array", "object",
@@ -31,63 +35,80 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_envelope(text: Column) -> Column:
-    """The text and its hash as a VARIANT array, NULL when they make no JSON array.
+def parse_envelope(text: Column, members) -> Column:
+    """The ``members`` of the text as a struct of VARIANTs, in an array with the text's hash.
 
-    The parser stops at the end of a value.  Only when the text is one complete value is
-    its hash the second element.
+    NULL when they make no JSON array of objects.  The parser stops at the end of a value.  Only
+    when the text is one complete value is its hash the second element.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")),
-                       "variant", JSON_OPTIONS)
+    fields = ",".join(f"`{name}`: variant" for name in (*members, _HASH))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_HASH}":'), F.xxhash64(text).cast("string"), F.lit("}]")),
+                       f"array<struct<{fields}>>", JSON_OPTIONS)
 
 
 def document(envelope: Column) -> Column:
-    """The message as a VARIANT, NULL when it is not JSON."""
-    return F.try_variant_get(envelope, "$[0]", "variant")
+    """The struct of the message's members, NULL when it is no JSON object."""
+    return F.get(envelope, 0)
 
 
 def is_json_object(value: Column, text: Column, envelope: Column) -> Column:
     """True when the bytes are UTF-8 text of one complete JSON object and nothing else."""
-    return (F.coalesce(F.try_variant_get(envelope, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
-            & F.try_variant_get(envelope, "$[2]", "variant").isNull()
-            & (variant_kind(document(envelope)) == "object")
+    return (F.coalesce((F.size(envelope) == 2) & document(envelope).isNotNull()
+                       & (F.try_variant_get(F.get(envelope, 1)[_HASH], "$", "bigint") == F.xxhash64(text)), F.lit(False))
             & F.is_valid_utf8(value.cast("string")))
 
 
 def _last_of_each(members: Column) -> Column:
     """``members`` with the last entry only of a name that the parser found more than once."""
-    names = F.map_keys(members)
-    last = F.filter(F.map_entries(members), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(F.map_from_entries(last))
+    def last(m: Column) -> Column:
+        names = F.map_keys(m)
+        once = F.filter(F.map_entries(m), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), m).otherwise(F.map_from_entries(once))
+
+    return with_value(members, last)
+
 
+def _without(members: Column, names) -> Column:
+    return F.map_filter(members, lambda k, v: ~k.isin(*names)) if names else members
 
-def parse_members(text: Column) -> Column:
+
+def parse_members(text: Column, exclude=()) -> Column:
     """Top-level members as name -> text, NULL when the text is not a JSON object.
 
     Strings come as their content; numbers, also those inside other values, as sent.  Of
     members that repeat a name, the last one counts.
     """
     marked = F.regexp_replace(text, _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
-    members = _last_of_each(F.from_json(marked, "map<string,string>", JSON_OPTIONS))
-    return F.transform_values(members, lambda _, v: F.regexp_replace(
-        F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
+    members = _last_of_each(_without(F.from_json(marked, "map<string,string>", JSON_OPTIONS), exclude))
 
+    def unmarked(v: Column) -> Column:
+        return F.when(v.startswith(_MARK), F.substring(v, 2, 1 << 30)).otherwise(v)
 
-def member(doc: Column, name: str) -> Column:
-    """The member ``name`` of an object VARIANT as a VARIANT; NULL when absent."""
-    return F.try_variant_get(doc, "$['" + name.replace("'", "\\'") + "']", "variant")
+    return F.transform_values(members, lambda _, v: F.when(
+        v.contains(f'"{_MARK}'), F.regexp_replace(F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
+        .otherwise(unmarked(v)))
 
 
 _KIND_OF_TYPE = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
                  "ARRAY": "array", "OBJECT": "object"}
 
 
+def variant_type(x: Column) -> Column:
+    """The SQL type of a VARIANT value without what it holds, such as ``STRING``; NULL when absent."""
+    return F.substring_index(F.schema_of_variant(x), "<", 1)
+
+
+def kind_of_type(head: Column) -> Column:
+    """JSON kind of a ``variant_type``: absent, null, string, boolean, array, object or number."""
+    kind = F.when(head.isNull(), F.lit("absent"))
+    for name, of_type in _KIND_OF_TYPE.items():
+        kind = kind.when(head == name, F.lit(of_type))
+    return kind.otherwise(F.lit("number"))
+
+
 def variant_kind(x: Column) -> Column:
-    """JSON kind of a VARIANT value: absent, null, string, boolean, array, object or number."""
-    head = F.substring_index(F.schema_of_variant(x), "<", 1)
-    kinds = F.create_map(*[F.lit(v) for kv in _KIND_OF_TYPE.items() for v in kv])
-    return F.when(x.isNull(), F.lit("absent")).otherwise(
-        F.coalesce(F.try_element_at(kinds, head), F.lit("number")))
+    """JSON kind of a VARIANT value (see ``kind_of_type``)."""
+    return with_value(variant_type(x), kind_of_type)
 
 
 def as_double(x: Column) -> Column:
@@ -102,19 +123,31 @@ def as_boolean(x: Column) -> Column:
     return F.try_variant_get(x, "$", "boolean")
 
 
-def member_texts(members: Column, doc: Column, exclude=()) -> Column:
+def member_texts(text: Column, exclude=()) -> Column:
     """Member texts as sent: string content, number spelling, compact nested JSON.
 
-    The schemaless parse writes a bare ``NaN`` as ``"NaN"``; the quotes go where the member
-    really is a number.
+    Most unknown members are strings, true, false or null, which a plain parse gives as sent.
+    Only where a text may stand for a number or hold one are the numbers marked first.
     """
-    as_map = F.try_variant_get(doc, "$", "map<string,variant>")
+    def as_sent(members: Column) -> Column:
+        unsure = F.exists(F.map_values(members), lambda v: F.coalesce(v.rlike(r'^[-0-9\[{"]'), F.lit(False)))
+        return F.when(unsure, _spelled_members(text, exclude)).otherwise(_last_of_each(members))
+
+    if not exclude:
+        return _spelled_members(text)
+    return with_value(_without(F.from_json(text, "map<string,string>", JSON_OPTIONS), exclude), as_sent)
+
+
+def _spelled_members(text: Column, exclude=()) -> Column:
+    """``parse_members``, which writes a bare ``NaN`` as ``"NaN"``, without the quotes where
+    the member really is a number."""
+    def special(v: Column) -> Column:
+        return F.coalesce(v.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.lit(False))
 
-    def fix(k: Column, v: Column) -> Column:
-        special = v.isin('"NaN"', '"Infinity"', '"-Infinity"') & (variant_kind(F.element_at(as_map, k)) == "number")
-        return F.when(special, F.substring(v, 2, F.length(v) - 2)).otherwise(v)
+    def fixed(members: Column) -> Column:
+        kinds = _last_of_each(F.from_json(text, "map<string,variant>", JSON_OPTIONS))
+        bare = with_value(kinds, lambda m: F.transform_values(members, lambda k, v: F.when(
+            special(v) & (variant_kind(F.element_at(m, k)) == "number"), F.substring(v, 2, F.length(v) - 2)).otherwise(v)))
+        return F.when(F.exists(F.map_values(members), special), bare).otherwise(members)
 
-    if exclude:
-        names = F.array(*[F.lit(n) for n in exclude])
-        members = F.map_filter(members, lambda k, v: ~F.array_contains(names, k))
-    return F.transform_values(members, fix)
+    return with_value(parse_members(text, exclude), fixed)

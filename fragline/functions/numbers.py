@@ -11,6 +11,8 @@ in any case.  Anything else is not a number.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fragline.functions.text import with_value
+
 # White space as Python's str.strip() removes it (str.isspace() characters).
 PY_WHITESPACE = ("\\t\\n\\x0b\\x0c\\r\\x1c\\x1d\\x1e\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a"
                  "\\u2028\\u2029\\u202f\\u205f\\u3000")
@@ -45,16 +47,24 @@ def numeric_text_value(s: Column) -> Column:
                     .otherwise(F.lit(float("inf")))))
 
 
+def _text_number(s: Column) -> Column:
+    """The consumer's rule for a text: drop commas, strip, read; NULL when that is not a number."""
+    def read(cleaned: Column) -> Column:
+        # Most texts are plain digits, which need no other pattern.
+        return F.when(cleaned.rlike("^[0-9]{1,15}$"), cleaned.try_cast("double")).otherwise(
+            with_value(strip_py_whitespace(cleaned), numeric_text_value))
+
+    return with_value(F.translate(s, ",", ""), read)
+
+
 def clean_text_number(s: Column) -> Column:
     """The consumer's rule for a text value: drop commas, strip, read, else 0.0."""
-    cleaned = strip_py_whitespace(F.regexp_replace(s, ",", ""))
-    return F.coalesce(numeric_text_value(cleaned), F.lit(0.0))
+    return F.coalesce(_text_number(s), F.lit(0.0))
 
 
 def is_numeric_text(s: Column) -> Column:
     """True when the consumer's text rule reads ``s`` as a number."""
-    cleaned = strip_py_whitespace(F.regexp_replace(s, ",", ""))
-    return numeric_text_value(cleaned).isNotNull()
+    return _text_number(s).isNotNull()
 
 
 def csv_cell_number(cell: Column) -> Column:

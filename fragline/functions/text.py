@@ -8,9 +8,17 @@ yields the shortest digits; only the notation differs (Java switches to
 exponents below 1e-3 and from 1e7), so the cast is re-laid out here.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def with_value(x: Column, f: Callable[[Column], Column]) -> Column:
+    """``f(x)``, with ``x`` evaluated once per row however often ``f`` refers to it."""
+    return F.get(F.transform(F.array(x), f), 0)
+
+
 def float_text(x: Column, nan: str = "nan", inf: str = "inf") -> Column:
     """Python ``repr`` of a double; ``nan``/``inf`` name the special values."""
     x = x.cast("double")

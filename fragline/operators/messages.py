@@ -51,24 +51,25 @@ def one_per_message(df: DataFrame) -> DataFrame:
 def with_document(messages: DataFrame, fields=KNOWN_MEMBERS) -> DataFrame:
     """Parse each message once and lay out its members in stages.
 
-    Stage 1 parses the text into a VARIANT; stage 2 extracts each member;
-    stage 3 classifies it.  Later expressions refer to these columns instead
+    Stage 1 parses the text into a VARIANT per member; stage 2 lays the members
+    out as columns; stage 3 classifies them.  Later expressions refer to these columns instead
     of repeating the extraction, which keeps the generated code small and
     every member extracted once per row.
     """
     # Of members that repeat a name, the last one counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = (messages.withColumn(TEXT, J.message_text(F.col("value")))
-                  .withColumn(ENVELOPE, J.parse_envelope(F.col(TEXT)))
+                  .withColumn(ENVELOPE, J.parse_envelope(F.col(TEXT), fields))
                   .withColumn(DOC, J.document(F.col(ENVELOPE))))
     df = df.select("*", J.is_json_object(F.col("value"), F.col(TEXT), F.col(ENVELOPE)).alias(IS_OBJECT),
-                   *[J.member(F.col(DOC), f).alias(_x(f)) for f in fields])
+                   *[F.col(DOC)[f].alias(_x(f)) for f in fields])
+    df = df.select("*", *[J.variant_type(F.col(_x(f))).alias(_t(f)) for f in fields])
     # ``spark_partition_id() >= 0`` always holds.  It makes the last stage
     # non-deterministic, so a filter on these columns (the validity filter)
     # stays above the decode instead of being pushed below it, which would
     # parse every message a second time inside the filter.
     barrier = F.spark_partition_id() >= 0
-    return df.select("*", *[F.when(barrier, J.variant_kind(F.col(_x(f)))).alias(_k(f))
+    return df.select("*", *[F.when(barrier, J.kind_of_type(F.col(_t(f)))).alias(_k(f))
                             for f in fields])
 
 
@@ -80,6 +81,10 @@ def _x(name: str) -> str:
     return f"_x_{name}"
 
 
+def _t(name: str) -> str:
+    return f"_t_{name}"
+
+
 def _k(name: str) -> str:
     return f"_k_{name}"
 
@@ -197,12 +202,12 @@ def typed_columns() -> list:
 
 def member_texts() -> Column:
     """All members of a valid message as name -> text (see ``json_decode.member_texts``)."""
-    return J.member_texts(J.parse_members(F.col(TEXT)), F.col(DOC))
+    return J.member_texts(F.col(TEXT))
 
 
 def extra_texts() -> Column:
     """The unknown members of a valid message as name -> text."""
-    return J.member_texts(J.parse_members(F.col(TEXT)), F.col(DOC), exclude=KNOWN_MEMBERS)
+    return J.member_texts(F.col(TEXT), exclude=KNOWN_MEMBERS)
 
 
 def extra_members(fields: Column) -> Column:

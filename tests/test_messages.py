@@ -96,3 +96,19 @@ def test_duplicate_deliveries_count_once(spark):
     df = _messages(spark, ['{"player": "a#1"}', "PING"])
     twice = df.unionByName(df)
     assert M.one_per_message(M.rejected_messages(twice)).count() == 1
+
+
+def test_numbers_of_a_text_are_marked_once(spark):
+    """The search for numbers costs more than the parse, so no other expression may repeat it."""
+    valid = M.valid_messages(_messages(spark, ['{"player": "a", "x": 1.50}']))
+    for texts in (M.member_texts(), M.extra_texts()):
+        plan = valid.select(texts.alias("f"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("$2") == 1
+
+
+def test_unknown_members_are_as_sent_beside_plain_ones(spark):
+    values = ['{"player": "a", "map": "m", "x": 1.50}', '{"player": "a", "map": "1.50", "y": true, "z": null}',
+              '{"player": "a", "x": NaN, "y": "NaN", "x": "2", "m": {"b": 1e3}}', '{"player": "a", "x": "p", "x": "q"}']
+    rows = M.valid_messages(_messages(spark, values)).select("offset", M.extra_texts().alias("f")).orderBy("offset").collect()
+    assert [r["f"] for r in rows] == [{"map": "m", "x": "1.50"}, {"map": "1.50", "y": "true", "z": None},
+                                      {"x": "2", "y": "NaN", "m": '{"b":1e3}'}, {"x": "q"}]
