@@ -5,11 +5,24 @@ from pyspark.sql import functions as F
 
 from fragline.operators import profiles as P
 from fragline.operators.messages import sortable_long
-from fragline.schemas import COUNTERS
+from fragline.schemas import COUNTERS, GUARDED_METRICS
 
 DAY_MICROS = 86_400_000_000
 
 
+def merged_by_day(records: DataFrame) -> DataFrame:
+    """The ``records`` of messages with those of a player and day (UTC) merged into one.
+
+    A player may send a large part of all messages, but has few days.
+    """
+    micros = F.conv(F.hex(F.substring("seq", 1, 8)), 16, 10).cast("decimal(20,0)") - F.lit(str(2 ** 63)).cast("decimal(20,0)")
+    keyed = records.withColumn("of", F.struct("player", F.floor(micros / DAY_MICROS).alias("day")))
+    days = P.fold_members(P.merge_rows(keyed, key_col="of"))
+    optional = [c for name in ("tier", "timestamp") for c in (
+        F.col(f"{name}_u").isNotNull().alias(f"{name}_set"), F.col(f"{name}_u")["v"].alias(name))]
+    return days.select("player.player", F.col("_o").alias("seq"), *COUNTERS, *GUARDED_METRICS, *optional, "extra")
+
+
 def export_differences(exports: DataFrame, records: DataFrame, store: DataFrame) -> DataFrame:
     """Counters of each player's latest export that differ from the profile of that evening.
 
@@ -25,7 +38,7 @@ def export_differences(exports: DataFrame, records: DataFrame, store: DataFrame)
     midnight = (F.unix_date("export_day") + 1).cast("long") * DAY_MICROS
     ends = exported.select("player", F.unhex(sortable_long(midnight)).alias("end"))
     # A message's order starts with its broker time, so bytes compare as times do.
-    until_then = records.join(ends, "player").where("seq < end").drop("end")
+    until_then = merged_by_day(records).join(ends, "player").where("seq < end").drop("end")
     profiles = P.upsert(P.latest_stored(store), P.merge_updates(until_then)).select(
         "player", F.struct(*COUNTERS).alias("stored"))
     both = exported.join(profiles, "player", "left")

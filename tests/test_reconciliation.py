@@ -5,6 +5,10 @@ import datetime as dt
 import pyarrow.parquet as pq
 
 import model
+from pyspark.sql import functions as F
+
+from fragline.operators.reconciliation import merged_by_day
+from fragline.operators.records import message_records
 from fragline.plans import jobs
 
 
@@ -30,3 +34,14 @@ def test_export_reconciliation(spark, small):
                     want.add((player, c, day, player in profiles, repr(a), repr(b)))
     got = jobs.export_reconciliation(spark, small).collect()
     assert {(*r[:4], repr(r[4]), repr(r[5])) for r in got} == want and len(got) == len(want) > 0
+
+
+def test_messages_of_a_day_are_merged_before_the_exports_meet_them(spark):
+    """Made-up messages of one player: two before midnight (UTC), one after."""
+    sent = [('{"player": "a", "kills": 1, "deaths": 2}', "2026-09-01 10:00:00"), ('{"player": "a", "kills": 3}', "2026-09-01 23:59:59"),
+            ('{"player": "a", "deaths": 4}', "2026-09-02 00:00:00")]
+    messages = spark.createDataFrame([(t.encode(), "t", 0, i, at) for i, (t, at) in enumerate(sent)],
+                                     "value binary, topic string, partition int, offset long, at string")
+    records = message_records(messages.withColumn("timestamp", F.to_timestamp(F.concat("at", F.lit("+00:00")))), rounded=False)
+    days = merged_by_day(records).orderBy("seq").select("player", "kills", "deaths").collect()
+    assert [tuple(r) for r in days] == [("a", 3.0, 2.0), ("a", None, 4.0)]
