@@ -75,12 +75,15 @@ def start_profile_stream(messages: DataFrame, table_path: str, checkpoint: str,
         messages = after_positions(messages, table.reached(spark, first).collect())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = R.judged_records(spread(batch)).persist()
+        rows = R.judged_records(spread(batch))
+        if rejected_path:
+            rows.persist()
         try:
             if rejected_path:
                 rejected = rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "reason", "value", "key", "seq")
                 BatchTable(rejected_path).write(M.one_per_message(rejected), first + batch_id)
-            table.write(V.message_changes(rows.where("reason IS NULL")), first + batch_id, next_offsets(rows))
+            # Positions need no decode, so without rejected messages the records are read once and not kept.
+            table.write(V.message_changes(rows.where("reason IS NULL")), first + batch_id, next_offsets(batch))
         finally:
             rows.unpersist()
         if then:

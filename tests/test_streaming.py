@@ -108,3 +108,11 @@ def test_profile_table_folds_its_last_base_with_newer_batches(spark, small, scra
     read = kept.read(spark)
     assert {f.rsplit("/", 2)[1] for f in read.inputFiles()} == {"batch_id=3", "batch_id=4"}
     assert _rows(read) == _rows(jobs.current_profiles(spark, small))
+
+
+def test_records_that_are_read_once_are_not_kept(spark, small, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *level: kept.append(df) or df)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{small}/stat_messages.parque[t]")
+    S.start_profile_stream(stream, f"{scratch}/profiles", f"{scratch}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    assert S.read_profiles(spark, f"{scratch}/profiles").count() > 0 and not kept
