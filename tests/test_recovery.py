@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fragline.plans import jobs
 from fragline.schemas import TOPIC_SCHEMA
+from fragline.sources import tables
 from fragline.streaming import jobs as S
 from fragline.streaming import offset_ranges
 from fragline.streaming.profile_table import ProfileTable
@@ -76,3 +77,17 @@ def test_ranges_hold_just_what_was_added(spark, scratch, monkeypatch):
     ranges.add(whole.union(whole), 7)
     assert sorted(tuple(r)[2:] for r in ranges.batches.read_batches(spark, [7]).drop("batch_id").collect()) == [
         (0, 0, 15), (1, 16, 31), (2, 32, 39)]
+
+
+def test_a_task_gets_a_limited_number_of_messages(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_OF_TASK", 20)
+    most, decode = [], S.R.judged_records
+
+    def counted(rows):
+        by_task = rows.groupBy(F.spark_partition_id().alias("task")).count()
+        most.append(by_task.agg(F.max("count")).first()[0])
+        return decode(rows)
+
+    monkeypatch.setattr(S.R, "judged_records", counted)
+    S.start_profile_stream(jobs.message_stream(spark, small), f"{scratch}/profiles", f"{scratch}/checkpoint").awaitTermination()
+    assert most and max(most) <= 21
