@@ -1,11 +1,10 @@
 """Column expressions that decode stats messages without losing what was sent.
 
-Each message is parsed once, its known members into a VARIANT each, which keeps
-the JSON kind (a string ``"155"`` is not the number ``155``), accepts bare
-``NaN``/``Infinity`` tokens, and gives typed values.  Member *text* comes from a
-schemaless ``map<string,string>`` parse of the same text.  That parse spells numbers
-anew, so where a wanted member may hold one, the text is parsed again with its
-numbers marked.
+A message is parsed once, into the text of each of its members.  A text alone does not tell the
+string ``"155"`` from the number ``155``.  So all numbers, ``true``, ``false``, ``null`` and bare
+``NaN`` are first turned into strings that begin with a mark, which also keeps the parser from
+spelling numbers anew.  Arrays and objects get the mark after the parse.  A member is thus either
+the content of a string, or the mark and the JSON text of anything else.
 """
 
 from pyspark.sql import Column
@@ -17,14 +16,15 @@ from fragline.functions.text import with_value
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
                 "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false"}
 
-# Marks a number in the text of a message, so that the parser takes it for a string and
-# leaves its spelling alone: a private-use character, which no sender has a use for.
+# A private-use character, which no sender has a use for.
 _MARK = "\ue000"
 # The member that holds the hash of a message's text, in an object of its own.
 _HASH = "text_hash"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_BEFORE_NUMBER = rf'\G((?:[^"0-9-]++|-(?![0-9])|{_STRING})*+)'
-_NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
+# All up to the next literal.  A literal that JSON does not allow is left for the parser to reject.
+_BEFORE_LITERAL = rf'\G((?:[ \t\r\n:,{{}}\[\]]++|{_STRING})*+)'
+_LITERAL = (r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null|NaN|[+-]?+Infinity|[+-]INF)"
+            r"(?![0-9A-Za-z_.+-]|\s*+:)")
 
 KINDS = ("absent", "null", "number", "nan", "boolean", "array", "object",
          "numeric_text", "junk_text")
@@ -35,119 +35,91 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_envelope(text: Column, members) -> Column:
-    """The ``members`` of the text as a struct of VARIANTs, in an array with the text's hash.
+def parse_envelope(text: Column) -> Column:
+    """The members of the text as name -> marked text, in an array with the text's hash.
 
     NULL when they make no JSON array of objects.  The parser stops at the end of a value.  Only
     when the text is one complete value is its hash the second element.
     """
-    fields = ",".join(f"`{name}`: variant" for name in (*members, _HASH))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_HASH}":'), F.xxhash64(text).cast("string"), F.lit("}]")),
-                       f"array<struct<{fields}>>", JSON_OPTIONS)
-
-
-def document(envelope: Column) -> Column:
-    """The struct of the message's members, NULL when it is no JSON object."""
-    return F.get(envelope, 0)
+    marked = F.regexp_replace(text, _BEFORE_LITERAL + _LITERAL, f'$1"{_MARK}$2"')
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_HASH}":"'), F.xxhash64(text).cast("string"), F.lit('"}]')),
+                       "array<map<string,string>>", JSON_OPTIONS)
 
 
 def is_json_object(value: Column, text: Column, envelope: Column) -> Column:
     """True when the bytes are UTF-8 text of one complete JSON object and nothing else."""
-    return (F.coalesce((F.size(envelope) == 2) & document(envelope).isNotNull()
-                       & (F.try_variant_get(F.get(envelope, 1)[_HASH], "$", "bigint") == F.xxhash64(text)), F.lit(False))
+    return (F.coalesce((F.size(envelope) == 2) & F.get(envelope, 0).isNotNull()
+                       & (F.get(envelope, 1)[_HASH] == F.xxhash64(text).cast("string")), F.lit(False))
             & F.is_valid_utf8(value.cast("string")))
 
 
-def _last_of_each(members: Column) -> Column:
-    """``members`` with the last entry only of a name that the parser found more than once."""
-    def last(m: Column) -> Column:
-        names = F.map_keys(m)
-        once = F.filter(F.map_entries(m), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), m).otherwise(F.map_from_entries(once))
-
-    return with_value(members, last)
-
-
-def _without(members: Column, names) -> Column:
-    return F.map_filter(members, lambda k, v: ~k.isin(*names)) if names else members
-
+def members(text: Column, envelope: Column) -> Column:
+    """The members of the message as name -> marked text, NULL when it is no JSON object.
 
-def parse_members(text: Column, exclude=()) -> Column:
-    """Top-level members as name -> text, NULL when the text is not a JSON object.
-
-    Strings come as their content; numbers, also those inside other values, as sent.  Of
-    members that repeat a name, the last one counts.
+    Of members that repeat a name, the last one counts.
     """
-    marked = F.regexp_replace(text, _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
-    members = _last_of_each(_without(F.from_json(marked, "map<string,string>", JSON_OPTIONS), exclude))
-
-    def unmarked(v: Column) -> Column:
-        return F.when(v.startswith(_MARK), F.substring(v, 2, 1 << 30)).otherwise(v)
-
-    return F.transform_values(members, lambda _, v: F.when(
-        v.contains(f'"{_MARK}'), F.regexp_replace(F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", ""))
-        .otherwise(unmarked(v)))
-
+    found = F.get(envelope, 0)
+    # Few messages hold a bracket besides their own two.
+    nested = (text.contains("[") | (F.locate("{", text, 2) > 0)) & F.exists(F.map_values(found), _may_be_nested)
+    repeated = F.size(F.array_distinct(F.map_keys(found))) < F.size(found)
+    return F.when(nested | repeated, with_value(_last_of_each(found), lambda m: _with_nested_marked(text, m))).otherwise(found)
 
-_KIND_OF_TYPE = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
-                 "ARRAY": "array", "OBJECT": "object"}
 
+def _last_of_each(found: Column) -> Column:
+    """``found`` with the last entry only of a name that the parser found more than once."""
+    def last(m: Column) -> Column:
+        names = F.map_keys(m)
+        return F.map_from_entries(F.filter(F.map_entries(m), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i))
 
-def variant_type(x: Column) -> Column:
-    """The SQL type of a VARIANT value without what it holds, such as ``STRING``; NULL when absent."""
-    return F.substring_index(F.schema_of_variant(x), "<", 1)
-
+    return with_value(found, last)
 
-def kind_of_type(head: Column) -> Column:
-    """JSON kind of a ``variant_type``: absent, null, string, boolean, array, object or number."""
-    kind = F.when(head.isNull(), F.lit("absent"))
-    for name, of_type in _KIND_OF_TYPE.items():
-        kind = kind.when(head == name, F.lit(of_type))
-    return kind.otherwise(F.lit("number"))
 
+def _may_be_nested(member: Column) -> Column:
+    return member.startswith("[") | member.startswith("{")
 
-def variant_kind(x: Column) -> Column:
-    """JSON kind of a VARIANT value (see ``kind_of_type``)."""
-    return with_value(variant_type(x), kind_of_type)
 
+def _with_nested_marked(text: Column, found: Column) -> Column:
+    """``found`` with the mark before arrays and objects, and no marks in them."""
+    def marked(kinds: Column) -> Column:
+        return F.transform_values(found, lambda name, v: F.when(
+            _may_be_nested(v) & F.schema_of_variant(F.element_at(kinds, name)).rlike("^(ARRAY|OBJECT)"),
+            F.concat(F.lit(_MARK), F.regexp_replace(v, f'"{_MARK}([^"]*)"', "$1"))).otherwise(v))
 
-def as_double(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "double")
+    return with_value(_last_of_each(F.from_json(text, "map<string,variant>", JSON_OPTIONS)), marked)
 
 
-def as_string(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "string")
+def is_string(member: Column) -> Column:
+    """True for the content of a JSON string, NULL for an absent member."""
+    return ~member.startswith(_MARK)
 
 
-def as_boolean(x: Column) -> Column:
-    return F.try_variant_get(x, "$", "boolean")
+def kind(member: Column) -> Column:
+    """JSON kind of a marked text: absent, null, string, boolean, array, object or number."""
+    first = F.substring(member, 2, 1)
+    return (F.when(member.isNull(), F.lit("absent"))
+             .when(is_string(member), F.lit("string"))
+             .when(first == "n", F.lit("null"))
+             .when(first.isin("t", "f"), F.lit("boolean"))
+             .when(first == "[", F.lit("array"))
+             .when(first == "{", F.lit("object"))
+             .otherwise(F.lit("number")))
 
 
-def member_texts(text: Column, exclude=()) -> Column:
-    """Member texts as sent: string content, number spelling, compact nested JSON.
+def as_string(member: Column) -> Column:
+    """The content of a JSON string, NULL for any other kind."""
+    return F.when(is_string(member), member)
 
-    Most unknown members are strings, true, false or null, which a plain parse gives as sent.
-    Only where a text may stand for a number or hold one are the numbers marked first.
-    """
-    def as_sent(members: Column) -> Column:
-        unsure = F.exists(F.map_values(members), lambda v: F.coalesce(v.rlike(r'^[-0-9\[{"]'), F.lit(False)))
-        return F.when(unsure, _spelled_members(text, exclude)).otherwise(_last_of_each(members))
 
-    if not exclude:
-        return _spelled_members(text)
-    return with_value(_without(F.from_json(text, "map<string,string>", JSON_OPTIONS), exclude), as_sent)
+def as_double(member: Column) -> Column:
+    """The value of a JSON number, NULL for any other kind.  A zero has no sign."""
+    return F.when(~is_string(member), F.substring(member, 2, 1 << 30).try_cast("double") + F.lit(0.0))
 
 
-def _spelled_members(text: Column, exclude=()) -> Column:
-    """``parse_members``, which writes a bare ``NaN`` as ``"NaN"``, without the quotes where
-    the member really is a number."""
-    def special(v: Column) -> Column:
-        return F.coalesce(v.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.lit(False))
+def is_true(member: Column) -> Column:
+    return member == f"{_MARK}true"
 
-    def fixed(members: Column) -> Column:
-        kinds = _last_of_each(F.from_json(text, "map<string,variant>", JSON_OPTIONS))
-        bare = with_value(kinds, lambda m: F.transform_values(members, lambda k, v: F.when(
-            special(v) & (variant_kind(F.element_at(m, k)) == "number"), F.substring(v, 2, F.length(v) - 2)).otherwise(v)))
-        return F.when(F.exists(F.map_values(members), special), bare).otherwise(members)
 
-    return with_value(parse_members(text, exclude), fixed)
+def texts(found: Column) -> Column:
+    """Marked texts as sent: string content, number spelling, compact nested JSON; NULL for a JSON null."""
+    return F.transform_values(found, lambda _, v: F.when(is_string(v), v).when(
+        v != f"{_MARK}null", F.substring(v, 2, 1 << 30)))

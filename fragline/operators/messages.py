@@ -23,7 +23,7 @@ from fragline.functions.numbers import clean_text_number, is_numeric_text
 from fragline.functions.text import json_number_text
 from fragline.schemas import COUNTERS, KNOWN_MEMBERS, MESSAGE_ID
 
-DOC = "_doc"
+MEMBERS = "_members"
 TEXT = "_text"
 
 REASONS = ("null_value", "bad_json", "missing_player")
@@ -48,29 +48,26 @@ def one_per_message(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(MESSAGE_ID))
 
 
-def with_document(messages: DataFrame, fields=KNOWN_MEMBERS) -> DataFrame:
+def with_document(messages: DataFrame) -> DataFrame:
     """Parse each message once and lay out its members in stages.
 
-    Stage 1 parses the text into a VARIANT per member; stage 2 lays the members
-    out as columns; stage 3 classifies them.  Later expressions refer to these columns instead
+    Stage 1 parses the text; stage 2 judges it and finds its members; stage 3 lays the
+    known ones out as columns.  Later expressions refer to these columns instead
     of repeating the extraction, which keeps the generated code small and
     every member extracted once per row.
     """
     # Of members that repeat a name, the last one counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = (messages.withColumn(TEXT, J.message_text(F.col("value")))
-                  .withColumn(ENVELOPE, J.parse_envelope(F.col(TEXT), fields))
-                  .withColumn(DOC, J.document(F.col(ENVELOPE))))
+                  .withColumn(ENVELOPE, J.parse_envelope(F.col(TEXT))))
     df = df.select("*", J.is_json_object(F.col("value"), F.col(TEXT), F.col(ENVELOPE)).alias(IS_OBJECT),
-                   *[F.col(DOC)[f].alias(_x(f)) for f in fields])
-    df = df.select("*", *[J.variant_type(F.col(_x(f))).alias(_t(f)) for f in fields])
+                   J.members(F.col(TEXT), F.col(ENVELOPE)).alias(MEMBERS))
     # ``spark_partition_id() >= 0`` always holds.  It makes the last stage
     # non-deterministic, so a filter on these columns (the validity filter)
     # stays above the decode instead of being pushed below it, which would
     # parse every message a second time inside the filter.
     barrier = F.spark_partition_id() >= 0
-    return df.select("*", *[F.when(barrier, J.kind_of_type(F.col(_t(f)))).alias(_k(f))
-                            for f in fields])
+    return df.select("*", *[F.when(barrier, F.col(MEMBERS)[f]).alias(_x(f)) for f in KNOWN_MEMBERS])
 
 
 IS_OBJECT = "_is_object"
@@ -81,20 +78,12 @@ def _x(name: str) -> str:
     return f"_x_{name}"
 
 
-def _t(name: str) -> str:
-    return f"_t_{name}"
-
-
-def _k(name: str) -> str:
-    return f"_k_{name}"
-
-
 def doc_member(name: str) -> Column:
     return F.col(_x(name))
 
 
 def member_kind(name: str) -> Column:
-    return F.col(_k(name))
+    return J.kind(doc_member(name))
 
 
 def rejection_reason() -> Column:
@@ -104,7 +93,7 @@ def rejection_reason() -> Column:
     """
     return (F.when(F.col("value").isNull(), F.lit("null_value"))
              .when(~F.col(IS_OBJECT), F.lit("bad_json"))
-             .when(member_kind("player") != "string", F.lit("missing_player")))
+             .when(~F.coalesce(J.is_string(doc_member("player")), F.lit(False)), F.lit("missing_player")))
 
 
 def with_validity(messages: DataFrame) -> DataFrame:
@@ -112,7 +101,7 @@ def with_validity(messages: DataFrame) -> DataFrame:
     df = with_document(messages)
     df = df.withColumn("reason", rejection_reason())
     return (df.withColumn("valid", F.col("reason").isNull())
-              .withColumn("player", F.when(F.col("valid"), J.as_string(doc_member("player")))))
+              .withColumn("player", F.when(F.col("valid"), doc_member("player"))))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -135,12 +124,10 @@ def clean_member(name: str) -> Column:
     read as a number, else 0.0.
     """
     x = doc_member(name)
-    kind = member_kind(name)
-    return (F.when(kind == "absent", F.lit(None).cast("double"))
-             .when(kind == "number", J.as_double(x))
-             .when(kind == "boolean", F.when(J.as_boolean(x), F.lit(1.0)).otherwise(F.lit(0.0)))
-             .when(kind == "string", clean_text_number(J.as_string(x)))
-             .otherwise(F.lit(0.0)))
+    return (F.when(x.isNull(), F.lit(None).cast("double"))
+             .when(J.is_string(x), clean_text_number(x))
+             .when(J.is_true(x), F.lit(1.0))
+             .otherwise(F.coalesce(J.as_double(x), F.lit(0.0))))
 
 
 def clean_counters() -> list:
@@ -166,15 +153,13 @@ def tier_member() -> tuple:
     """(set, value) of the ``tier`` member: set when present; the string as sent, and
     NULL for a JSON null or any non-string value (such as a bare NaN)."""
     x = doc_member("tier")
-    kind = member_kind("tier")
-    return kind != "absent", F.when(kind == "string", J.as_string(x))
+    return x.isNotNull(), J.as_string(x)
 
 
 def timestamp_member() -> tuple:
     """(set, value) of the sender ``timestamp``: set when present, value when a JSON number."""
     x = doc_member("timestamp")
-    kind = member_kind("timestamp")
-    return kind != "absent", F.when(kind == "number", J.as_double(x))
+    return x.isNotNull(), J.as_double(x)
 
 
 # ---- the typed decode ----------------------------------------------------------------
@@ -183,13 +168,7 @@ def typed_member(name: str) -> Column:
     """A member of the fixed schema: numbers only for numeric fields, strings only for
     player and tier; NULL otherwise and for anything but one complete JSON object."""
     x = doc_member(name)
-    kind = member_kind(name)
-    is_object = F.col(IS_OBJECT)
-    if name in ("player", "tier"):
-        value = F.when(kind == "string", J.as_string(x))
-    else:
-        value = F.when(kind == "number", J.as_double(x))
-    return F.when(is_object, value)
+    return F.when(F.col(IS_OBJECT), J.as_string(x) if name in ("player", "tier") else J.as_double(x))
 
 
 def typed_columns() -> list:
@@ -201,13 +180,13 @@ def typed_columns() -> list:
 # ---- the schemaless decode -----------------------------------------------------------
 
 def member_texts() -> Column:
-    """All members of a valid message as name -> text (see ``json_decode.member_texts``)."""
-    return J.member_texts(F.col(TEXT))
+    """All members of a valid message as name -> text (see ``json_decode.texts``)."""
+    return J.texts(F.col(MEMBERS))
 
 
 def extra_texts() -> Column:
     """The unknown members of a valid message as name -> text."""
-    return J.member_texts(F.col(TEXT), exclude=KNOWN_MEMBERS)
+    return J.texts(F.map_filter(F.col(MEMBERS), lambda name, _: ~name.isin(*KNOWN_MEMBERS)))
 
 
 def extra_members(fields: Column) -> Column:

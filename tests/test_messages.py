@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from fragline.operators import messages as M
+from fragline.operators import records as R
 from fragline.schemas import TOPIC_SCHEMA
 
 
@@ -112,3 +113,22 @@ def test_unknown_members_are_as_sent_beside_plain_ones(spark):
     rows = M.valid_messages(_messages(spark, values)).select("offset", M.extra_texts().alias("f")).orderBy("offset").collect()
     assert [r["f"] for r in rows] == [{"map": "m", "x": "1.50"}, {"map": "1.50", "y": "true", "z": None},
                                       {"x": "2", "y": "NaN", "m": '{"b":1e3}'}, {"x": "q"}]
+
+
+def test_records_need_one_parse_of_a_message(spark):
+    """Counters and unknown members come from the same parse.  The other one is for texts with more brackets."""
+    rows = R.judged_records(_messages(spark, ['{"player": "a", "kills": 1, "x": 1.50}']))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
+
+
+def test_strings_that_look_like_other_kinds(spark):
+    # made-up values
+    values = ['{"player": "[a]", "kills": [1], "x": "[1.0"}', '{"player": "{a", "kills" :-0, "x": {"y": [1.10, NaN, "2"]}}',
+              '{"player": "true", "kills": "true", "x": "null"}', '{"player": "a\\": 12", "kills": true, "x": ": 12"}',
+              '{"player": "a", "x": [1], "x": 2.0}', '{"player": "a", 1: 2}', '{"player": "a", "kills": 01}', '{"player": tru}']
+    rows = M.with_validity(_messages(spark, values)).select("offset", "reason", "player", M.clean_member("kills").alias("kills"),
+                                                            M.extra_texts().alias("x")).orderBy("offset").collect()
+    assert [(r["player"], r["kills"], r["x"]["x"]) for r in rows[:5]] == [
+        ("[a]", 0.0, "[1.0"), ("{a", 0.0, '{"y":[1.10,NaN,"2"]}'), ("true", 0.0, "null"), ('a": 12', 1.0, ": 12"), ("a", None, "2.0")]
+    assert [r["reason"] for r in rows[5:]] == ["bad_json"] * 3
